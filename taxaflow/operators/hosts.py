@@ -10,8 +10,10 @@
 
 The metagenome walk uses pointer doubling: jump tables for 1, 2, 4, 8 and
 16 steps are built by self-joins of the link table, and every walker then
-takes one join per table.  That is a fixed number of joins (no driver loop
-and no per-round action), and long chains cost no more than short ones.
+takes one join per table.  That is a fixed number of joins whatever the
+data (no loop until convergence), and long chains cost no more than short
+ones.  The link table and each jump table are checkpointed to the shared
+work folder, so every table is computed once and the plans stay small.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaflow import schemas as S
+from taxaflow.session import work_dir
 
 
 def symbiont_hosts(samples: DataFrame) -> DataFrame:
@@ -47,15 +50,15 @@ def _jump_tables(nodes: DataFrame, levels: int) -> list[DataFrame]:
     step = (nodes.filter(F.col("kind") == "step")
             .select(F.col("accession").alias("src"), F.col("derived_from").alias("dst"),
                     F.lit(1).alias("n")))
-    tables = [step]
+    tables = [step.checkpoint(eager=True)]
     for _ in range(1, levels):
         prev = tables[-1]
         nxt = prev.alias("b")
-        tables.append(
-            prev.alias("a").join(nxt, F.col("a.dst") == F.col("b.src"), "left")
-            .select(F.col("a.src").alias("src"),
-                    F.coalesce(F.col("b.dst"), F.col("a.dst")).alias("dst"),
-                    (F.col("a.n") + F.coalesce(F.col("b.n"), F.lit(0))).alias("n")))
+        doubled = (prev.alias("a").join(nxt, F.col("a.dst") == F.col("b.src"), "left")
+                   .select(F.col("a.src").alias("src"),
+                           F.coalesce(F.col("b.dst"), F.col("a.dst")).alias("dst"),
+                           (F.col("a.n") + F.coalesce(F.col("b.n"), F.lit(0))).alias("n")))
+        tables.append(doubled.checkpoint(eager=True))
     return tables
 
 
@@ -66,11 +69,12 @@ def metagenome_hosts(samples: DataFrame, max_lookups: int = S.MAX_HOST_LOOKUPS)
     Needs ``accession, taxId, role, checklist, derived_from`` for every
     readable sample; hosts are searched among all of them.
     """
+    work_dir(samples.sparkSession)
     nodes = samples.select(
         "accession", "taxId", "derived_from",
         F.when(F.col("checklist").isin(*S.SPECIMEN_CHECKLISTS), F.lit("host"))
         .when(F.col("derived_from").isNull(), F.lit("missing"))
-        .otherwise(F.lit("step")).alias("kind"))
+        .otherwise(F.lit("step")).alias("kind")).checkpoint(eager=True)
     max_steps = max_lookups - 1
     levels = max(1, max_steps.bit_length())
     tables = _jump_tables(nodes, levels)

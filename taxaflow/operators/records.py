@@ -27,7 +27,7 @@ def digits_long(text: Column) -> Column:
 
 def valid_date(text: Column) -> Column:
     """A ``YYYY-MM-DD`` text that is a real calendar date, as a date."""
-    parsed = F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(text, "yyyy-MM-dd")
     return F.when(text.rlike(ISO_DATE), parsed)
 
 
