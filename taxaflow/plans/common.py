@@ -44,4 +44,4 @@ s AS (
 def sql_fold(key: str, part: str = "text") -> str:
     """DuckDB expression folding attribute ``key`` like the Spark jobs do."""
     return (f"array_to_string(list_filter(list_transform(characteristics['{key}'], "
-            f"x -> x.{part}), x -> x IS NOT NULL), ', ')")
+            f"lambda x: x.{part}), lambda x: x IS NOT NULL), ', ')")

@@ -78,8 +78,8 @@ def current_sample_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 CURRENT_SAMPLE_VERSIONS_SQL = """
-SELECT accession, arg_max(taxId, seq) AS taxId, arg_max(status, seq) AS status, max(seq) AS seq,
-       arg_max(updated_at, seq) AS updated_at, count(DISTINCT seq) AS n_versions,
+SELECT accession, arg_max_null(taxId, seq) AS taxId, arg_max(status, seq) AS status, max(seq) AS seq,
+       arg_max_null(updated_at, seq) AS updated_at, count(DISTINCT seq) AS n_versions,
        arg_max(status, seq) = 200 AS readable
 FROM biosamples GROUP BY accession
 """
@@ -158,9 +158,9 @@ WITH {SQL_CURRENT},
 e AS (SELECT accession, unnest(map_keys(characteristics)) AS field_name,
              unnest(map_values(characteristics)) AS v FROM s)
 SELECT accession, field_name,
-  coalesce(array_to_string(list_filter(list_transform(v, x -> x.text), x -> x IS NOT NULL), ', '), '') AS field_value,
-  coalesce(array_to_string(list_filter(list_transform(v, x -> x.unit), x -> x IS NOT NULL), ', '), '') AS unit,
-  coalesce(array_to_string(list_filter(list_transform(v, x -> x.ontologyTerms[1]), x -> x IS NOT NULL), ', '), '') AS ontology_term,
+  coalesce(array_to_string(list_filter(list_transform(v, lambda x: x.text), lambda x: x IS NOT NULL), ', '), '') AS field_value,
+  coalesce(array_to_string(list_filter(list_transform(v, lambda x: x.unit), lambda x: x IS NOT NULL), ', '), '') AS unit,
+  coalesce(array_to_string(list_filter(list_transform(v, lambda x: x.ontologyTerms[1]), lambda x: x IS NOT NULL), ', '), '') AS ontology_term,
   coalesce(len(v), 0)::INTEGER AS n_values
 FROM e
 """
@@ -232,7 +232,7 @@ def common_name_resolution(spark: SparkSession, root: str) -> DataFrame:
 COMMON_NAME_RESOLUTION_SQL = f"""
 WITH {SQL_CURRENT},
 n AS (SELECT DISTINCT {sql_fold('organism')} AS organism FROM s),
-h AS (SELECT scientific_name, arg_min(commonName, hit_rank) AS cn FROM common_names GROUP BY 1)
+h AS (SELECT scientific_name, arg_min_null(commonName, hit_rank) AS cn FROM common_names GROUP BY 1)
 SELECT organism, coalesce(h.cn, 'Not specified') AS common_name
 FROM n LEFT JOIN h ON h.scientific_name = n.organism
 WHERE organism IS NOT NULL AND organism <> ''

@@ -71,7 +71,7 @@ sp AS (SELECT accession, taxId, {sql_fold('organism')} AS organism,
 r AS (SELECT sample_accession, count(DISTINCT run_accession) AS n FROM read_runs GROUP BY 1),
 a AS (SELECT sample_accession, count(DISTINCT accession) AS n FROM genome_assemblies GROUP BY 1),
 g AS (SELECT sp.taxId AS tax_id,
-             arg_min(CASE WHEN has_org THEN organism END, sp.accession) AS organism,
+             arg_min_null(CASE WHEN has_org THEN organism END, sp.accession) AS organism,
              count(*) AS n_specimens, sum(coalesce(r.n, 0)) AS n_runs, sum(coalesce(a.n, 0)) AS n_assemblies
       FROM sp LEFT JOIN r ON r.sample_accession = sp.accession
               LEFT JOIN a ON a.sample_accession = sp.accession GROUP BY sp.taxId),
@@ -184,7 +184,7 @@ sp AS (SELECT accession, taxId,
               CASE WHEN characteristics['geographic location (region and locality)'] IS NOT NULL
                    THEN {sql_fold('geographic location (region and locality)')} END AS locality
        FROM s WHERE role = 'specimen' AND taxId IS NOT NULL),
-h AS (SELECT scientific_name, arg_min(commonName, hit_rank) AS cn FROM common_names GROUP BY 1)
+h AS (SELECT scientific_name, arg_min_null(commonName, hit_rank) AS cn FROM common_names GROUP BY 1)
 SELECT taxId AS tax_id, accession, organism,
        CASE WHEN organism IS NULL OR organism = '' THEN NULL ELSE coalesce(h.cn, 'Not specified') END AS common_name,
        sex, organism_part, lat, lng, locality
