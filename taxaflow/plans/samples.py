@@ -304,3 +304,28 @@ def taxid_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
             .otherwise(F.lit("different")))
     return (joined.filter(~org.eqNullSafe(arc))
             .select("accession", "tax_id", "organism", "archive_name", kind.alias("kind")))
+
+
+GEO_GRID_DENSITY_SQL = f"""
+WITH {SQL_CURRENT},
+c AS (SELECT taxId, trim(characteristics['geographic location (latitude)'][1].text, ' ') AS la,
+             trim(characteristics['geographic location (longitude)'][1].text, ' ') AS lo
+      FROM s WHERE role = 'specimen'),
+p AS (SELECT taxId, la::DOUBLE AS lat, lo::DOUBLE AS lon FROM c
+      WHERE regexp_full_match(la, '[+-]?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(lo, '[+-]?[0-9]+(\\.[0-9]+)?'))
+SELECT floor(lat)::INTEGER AS cell_lat, floor(lon)::INTEGER AS cell_lon, count(*) AS n_specimens,
+       count(DISTINCT taxId) AS n_species
+FROM p WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 GROUP BY 1, 2
+"""
+
+SAMPLE_PROVENANCE_EDGES_SQL = f"""
+WITH {SQL_CURRENT},
+e AS (SELECT accession, 'derived from' AS link_type, unnest(range(len(characteristics['sample derived from']))) AS position,
+             unnest(characteristics['sample derived from']).text AS target FROM s
+      UNION ALL
+      SELECT accession, 'symbiont of', unnest(range(len(characteristics['sample symbiont of']))),
+             unnest(characteristics['sample symbiont of']).text FROM s)
+SELECT e.accession, link_type, position::INTEGER AS position, target,
+       target IS NOT NULL AND target IN (SELECT accession FROM s) AS target_readable
+FROM e
+"""

@@ -389,3 +389,16 @@ def phylogenetic_error_table(spark: SparkSession, root: str) -> DataFrame:
     named = CU.with_common_name(missing, load(spark, root, TB.COMMON_NAMES), first_rank_only=True)
     return named.select(F.col("tax_id").cast("string").alias("tax_id"),
                         F.col("organism").alias("scientific_name"), "common_name")
+
+
+SPECIES_TOLIDS_SQL = f"""
+WITH {SQL_CURRENT},
+t AS (SELECT DISTINCT taxId AS tax_id,
+             CASE WHEN characteristics['tolid'] IS NOT NULL THEN {sql_fold('tolid')} END AS tolid
+      FROM s WHERE role = 'specimen' AND taxId IS NOT NULL)
+SELECT tax_id,
+       CASE WHEN bool_or(tolid IS NULL) THEN list_prepend(NULL, list_sort(list(tolid) FILTER (WHERE tolid IS NOT NULL)))
+            ELSE list_sort(list(tolid) FILTER (WHERE tolid IS NOT NULL)) END AS tolids,
+       (count(tolid))::INTEGER AS n_tolids
+FROM t GROUP BY tax_id
+"""
