@@ -5,6 +5,11 @@ on runs of white space gives exactly two tokens; the first token is the key
 and the second, with every double quote removed, the value.  When a key
 counts several times in one line the last one wins.  Items with one token
 or with more than two (values containing spaces) are dropped.
+
+The expressions use regular-expression extraction and array lookups, which
+Spark compiles, rather than per-item lambdas: one pass finds every
+two-token item with its key and value, and each listed key is then a
+lookup of its last position in the key list.
 """
 
 from __future__ import annotations
@@ -14,34 +19,64 @@ from pyspark.sql import functions as F
 
 from taxaflow import schemas as S
 
-_EDGE_SPACE = r"^\s+|\s+$"
-_SPACE_RUN = r"\s+"
+# An item of exactly two tokens: start of line or ';', optional blanks, a
+# token, blanks, a token, optional blanks, then ';' or the end.
+TWO_TOKEN_ITEM = r"(?:^|;)\s*([^\s;]+)\s+([^\s;]+)\s*(?=;|$)"
+# Any item with at least one non-blank character: its first token and the rest.
+NONBLANK_ITEM = r"(?:^|;)\s*([^\s;]+)([^;]*)"
+
+
+def pair_keys(info: Column) -> Column:
+    """Keys of the two-token items, in line order."""
+    return F.regexp_extract_all(info, F.lit(TWO_TOKEN_ITEM), 1)
 
 
-def item_tokens(info: Column) -> Column:
-    """Each item of the line as its array of white-space separated tokens.
+def pair_values(info: Column) -> Column:
+    """Raw values of the two-token items, aligned with :func:`pair_keys`."""
+    return F.regexp_extract_all(info, F.lit(TWO_TOKEN_ITEM), 2)
 
-    Empty and blank items give an empty array.
+
+def last_value(reversed_keys: Column, values: Column, key: str) -> Column:
+    """The value of the last two-token item with ``key``, quotes removed.
+
+    ``reversed_keys`` is the key list reversed; a key that is absent has
+    position 0, which points past the end of ``values`` and gives null.
     """
-    def tokens(item: Column) -> Column:
-        stripped = F.regexp_replace(item, _EDGE_SPACE, "")
-        return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-            F.split(stripped, _SPACE_RUN))
-    return F.transform(F.split(info, ";"), tokens)
+    index = (F.size(values) + 1 - F.array_position(reversed_keys, F.lit(key))).cast("int")
+    return F.replace(F.try_element_at(values, index), F.lit('"'), F.lit(""))
+
+
+def widened_columns(keys: Column, values: Column, names=S.ANNOTATION_KEYS) -> list[Column]:
+    """One column per listed key, named after it (``keys`` must be a column
+    computed once, e.g. a projected alias, as it is reversed here)."""
+    reversed_keys = F.reverse(keys)
+    return [last_value(reversed_keys, values, k).alias(k) for k in names]
+
+
+def item_first_tokens(info: Column) -> Column:
+    """First token of every non-blank item, in line order."""
+    return F.regexp_extract_all(info, F.lit(NONBLANK_ITEM), 1)
+
+
+def item_rests(info: Column) -> Column:
+    """What follows the first token in every non-blank item."""
+    return F.regexp_extract_all(info, F.lit(NONBLANK_ITEM), 2)
 
 
-def counted_pairs(info: Column) -> Column:
-    """The two-token items of the line as ``[key, raw value]`` arrays."""
-    return F.filter(item_tokens(info), lambda t: F.size(t) == 2)
+def token_count_class(rest: Column) -> Column:
+    """1, 2 or 3 (meaning more than two) tokens, from the text after the
+    first token of an item."""
+    return (F.when(rest.rlike(r"^\s*$"), F.lit(1))
+            .when(rest.rlike(r"^\s+[^\s]+\s*$"), F.lit(2))
+            .otherwise(F.lit(3)))
 
 
-def value_of(pairs: Column, key: str) -> Column:
-    """The last counted value of ``key``, without double quotes, or null."""
-    hit = F.try_element_at(F.filter(pairs, lambda p: p[0] == F.lit(key)), F.lit(-1))
-    return F.replace(F.get(hit, 1), F.lit('"'), F.lit(""))
+LISTED_TWO_TOKEN_ITEM = (r"(?:^|;)\s*(?:" + "|".join(S.ANNOTATION_KEYS)
+                         + r")\s+[^\s;]+\s*(?=;|$)")
+NONBLANK_ITEM_START = r"(?:^|;)\s*[^\s;]"
 
 
-def widened_columns(info: Column, keys=S.ANNOTATION_KEYS) -> list[Column]:
-    """One column per listed key, named after it."""
-    pairs = counted_pairs(info)
-    return [value_of(pairs, k).alias(k) for k in keys]
+def ignored_item_count(info: Column) -> Column:
+    """Non-blank items that widening drops: not two tokens, or an unlisted key."""
+    return (F.regexp_count(info, F.lit(NONBLANK_ITEM_START))
+            - F.regexp_count(info, F.lit(LISTED_TWO_TOKEN_ITEM))).cast("int")

@@ -17,24 +17,28 @@ from taxaflow.functions import gtf as G
 
 def widen(lines: DataFrame, keys=S.ANNOTATION_KEYS) -> DataFrame:
     """``accession, record_type`` and one column per listed key."""
-    parsed = lines.select("accession", "record_type", G.counted_pairs(F.col("info")).alias("pairs"))
-    listed = F.filter("pairs", lambda p: p[0].isin(*keys))
-    kept = parsed.select("accession", "record_type", listed.alias("pairs"))
-    return kept.select("accession", "record_type", *[G.value_of(F.col("pairs"), k).alias(k) for k in keys])
-
-
-def gene_lines(lines: DataFrame) -> DataFrame:
-    """Widened lines that carry a gene id."""
-    return widen(lines, ("gene_id", "gene_biotype", "transcript_id", "exon_id", "gene_name")).filter(
-        F.col("gene_id").isNotNull())
+    parsed = lines.select("accession", "record_type",
+                          F.reverse(G.pair_keys(F.col("info"))).alias("rk"),
+                          G.pair_values(F.col("info")).alias("v"))
+    return parsed.select("accession", "record_type",
+                         *[G.last_value(F.col("rk"), F.col("v"), k).alias(k) for k in keys])
 
 
 def gene_summary(lines: DataFrame) -> DataFrame:
     """Per (accession, gene_id): lines, distinct transcripts and exons,
-    smallest biotype and name."""
-    return (gene_lines(lines).groupBy("accession", "gene_id")
+    smallest biotype and name.  Lines without a gene id are dropped.
+
+    The null-gene group is removed after aggregation through an aggregate
+    flag: a filter on the parsed gene id itself would be pushed below the
+    projection and parse every line a second time.  Distinct transcripts
+    and exons are per-gene sets, which stay small.
+    """
+    genes = widen(lines, ("gene_id", "gene_biotype", "transcript_id", "exon_id", "gene_name"))
+    return (genes.groupBy("accession", "gene_id")
             .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.countDistinct("transcript_id").alias("n_transcripts"),
-                 F.countDistinct("exon_id").alias("n_exons"),
+                 F.size(F.collect_set("transcript_id")).cast("bigint").alias("n_transcripts"),
+                 F.size(F.collect_set("exon_id")).cast("bigint").alias("n_exons"),
                  F.min("gene_biotype").alias("gene_biotype"),
-                 F.min("gene_name").alias("gene_name")))
+                 F.min("gene_name").alias("gene_name"),
+                 F.max(F.col("gene_id").isNotNull()).alias("has_gene"))
+            .filter("has_gene").drop("has_gene"))

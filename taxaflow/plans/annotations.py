@@ -13,7 +13,7 @@ from taxaflow.sources import tables as TB
 
 
 def _lines(spark, root):
-    return load(spark, root, TB.ANNOTATION_LINES, "accession", "record_type", "info")
+    return TB.spread(load(spark, root, TB.ANNOTATION_LINES, "accession", "record_type", "info"))
 
 
 def annotation_table_load(spark: SparkSession, root: str) -> DataFrame:
@@ -65,17 +65,17 @@ def annotation_key_profile(spark: SparkSession, root: str) -> DataFrame:
     """How often each attribute key appears, and how often with a value that
     has spaces (and is therefore dropped).
 
-    Items are exploded with their position; an item is the first of its key
-    in its line when the key's first position in the line's key list is the
-    item's own, which counts lines without a line identifier.  One scan and
-    one partially aggregated group-by on the key.
+    Non-blank items are exploded with their position; an item is the first
+    of its key in its line when the key's first position in the line's key
+    list is the item's own, which counts lines without a line identifier.
+    One scan and one partially aggregated group-by on the key.
     """
-    toks = F.filter(G.item_tokens(F.col("info")), lambda t: F.size(t) > 0)
-    items = (_lines(spark, root).select(toks.alias("toks"))
-             .select(F.transform("toks", lambda t: t[0]).alias("keys"),
-                     F.posexplode("toks").alias("pos", "t"))
-             .select(F.col("t")[0].alias("key"), F.size("t").alias("n"),
-                     (F.array_position("keys", F.col("t")[0]) == F.col("pos") + 1).alias("first")))
+    info = F.col("info")
+    items = (_lines(spark, root)
+             .select(G.item_first_tokens(info).alias("keys"), G.item_rests(info).alias("rests"))
+             .select("keys", F.posexplode(F.arrays_zip("keys", "rests")).alias("pos", "it"))
+             .select(F.col("it.keys").alias("key"), G.token_count_class(F.col("it.rests")).alias("n"),
+                     (F.array_position("keys", F.col("it.keys")) == F.col("pos") + 1).alias("first")))
     return (items.groupBy("key")
             .agg(F.count(F.when(F.col("n") == 2, 1)).alias("n_two_token"),
                  F.count(F.when(F.col("n") > 2, 1)).alias("n_multi_token"),
@@ -85,8 +85,6 @@ def annotation_key_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def annotation_rejected_items(spark: SparkSession, root: str) -> DataFrame:
     """Annotation lines that lose items during widening, with the count lost."""
-    ignored = F.filter(G.item_tokens(F.col("info")),
-                       lambda t: (F.size(t) > 0) & ((F.size(t) != 2) | ~t[0].isin(*S.ANNOTATION_KEYS)))
     return (_lines(spark, root)
-            .select("accession", "record_type", "info", F.size(ignored).cast("int").alias("n_ignored"))
+            .select("accession", "record_type", "info", G.ignored_item_count(F.col("info")).alias("n_ignored"))
             .filter(F.col("n_ignored") > 0))
