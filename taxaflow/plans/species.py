@@ -116,15 +116,14 @@ def _species_ids(samples: DataFrame) -> DataFrame:
     return (SM.specimens_only(samples).select(F.col("taxId").alias("tax_id")).distinct())
 
 
-def species_symbiont_status(spark: SparkSession, root: str) -> DataFrame:
-    """Symbionts placed under each species and the symbiont status fields."""
-    samples = readable(spark, root, *LINK_FIELDS)
+def symbiont_status_of(samples: DataFrame, assemblies: DataFrame) -> DataFrame:
+    """Per species: placed symbionts, their distinct assemblies and the two
+    symbiont status fields, from readable samples with the link fields."""
     species = _species_ids(samples)
     placed = (H.symbiont_hosts(samples).filter(F.col("host_tax_id").isNotNull())
               .select("accession", F.col("host_tax_id").alias("tax_id"))
               .join(species, "tax_id", "left_semi"))
-    asm = (_assemblies(spark, root, "sample_accession", "accession")
-           .withColumnRenamed("sample_accession", "member").withColumnRenamed("accession", "asm"))
+    asm = (assemblies.select(F.col("sample_accession").alias("member"), F.col("accession").alias("asm")))
     per_species = (placed.join(asm, placed.accession == asm.member, "left")
                    .groupBy("tax_id")
                    .agg(F.countDistinct("accession").alias("n_symbionts"),
@@ -139,6 +138,12 @@ def species_symbiont_status(spark: SparkSession, root: str) -> DataFrame:
         .alias("symbionts_assemblies_status"))
 
 
+def species_symbiont_status(spark: SparkSession, root: str) -> DataFrame:
+    """Symbionts placed under each species and the symbiont status fields."""
+    return symbiont_status_of(readable(spark, root, *LINK_FIELDS),
+                              _assemblies(spark, root, "sample_accession", "accession"))
+
+
 def species_role_counts(spark: SparkSession, root: str) -> DataFrame:
     """Co-group members by host taxon, including hosts without a specimen."""
     keys = H.member_keys(readable(spark, root, *LINK_FIELDS)).filter(F.col("key_tax_id").isNotNull())
@@ -150,9 +155,10 @@ def species_role_counts(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("has_specimen", F.col("n_specimens") > 0))
 
 
-def species_tolids(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct specimen ToL ids per species; a missing one is a null member."""
-    pairs = specimens(spark, root, "tolid").select(F.col("taxId").alias("tax_id"), "tolid").distinct()
+def tolids_of(specimen_rows: DataFrame) -> DataFrame:
+    """Distinct ToL ids per species from specimen rows with ``taxId, tolid``;
+    a specimen without one adds a null member, placed first."""
+    pairs = specimen_rows.select(F.col("taxId").alias("tax_id"), "tolid").distinct()
     grouped = pairs.groupBy("tax_id").agg(
         F.array_sort(F.collect_list("tolid")).alias("ids"),
         F.max(F.col("tolid").isNull()).alias("has_null"))
@@ -163,6 +169,11 @@ def species_tolids(spark: SparkSession, root: str) -> DataFrame:
         F.size("ids").cast("int").alias("n_tolids"))
 
 
+def species_tolids(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct specimen ToL ids per species; a missing one is a null member."""
+    return tolids_of(specimens(spark, root, "tolid"))
+
+
 def species_geo_list(spark: SparkSession, root: str) -> DataFrame:
     """One geography entry per specimen of each species."""
     sp = specimens(spark, root, "organism", "sex", "organism_part", "lat", "lon", "locality")
