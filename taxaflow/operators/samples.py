@@ -48,6 +48,11 @@ def sample_fields() -> dict[str, Column]:
         "role": role_of(checklist, symbiont_flag),
         "symbiont_of": A.first_text(S.SYMBIONT_OF_KEY),
         "derived_from": A.first_text(S.DERIVED_FROM_KEY),
+        # The parent a harvest backfills: the first 'sample derived from'
+        # value when that attribute is present, else the first 'sample
+        # symbiont of' value.
+        "parent_link": F.when(A.values_of(S.DERIVED_FROM_KEY).isNotNull(), A.first_text(S.DERIVED_FROM_KEY))
+        .otherwise(A.first_text(S.SYMBIONT_OF_KEY)),
         "organism": A.fold(S.ORGANISM_KEY),
         "organism_ontology": A.fold_first_terms_of(A.values_of(S.ORGANISM_KEY)),
         "sex": A.fold(S.SEX_KEY),
