@@ -26,11 +26,11 @@ def xml_parses(xml: Column) -> Column:
     return parsed.getField("_corrupt_record").isNull() & xml.isNotNull()
 
 
-def _path_type(path: list[str]) -> T.StructType:
+def _path_type(path: list[str]) -> T.DataType:
     leaf: T.DataType = T.StringType()
     for name in reversed(path):
         leaf = T.StructType([T.StructField(name, T.ArrayType(leaf))])
-    return leaf  # type: ignore[return-value]
+    return leaf
 
 
 def xml_path_texts(xml: Column, path: str) -> Column:
