@@ -278,7 +278,9 @@ def specimen_table(spark: SparkSession, root: str, include_data: bool = False) -
             runs, asm, load(spark, root, TB.ANALYSES), key="sample_accession")
         out = (out.drop("experiments", "assemblies", "analyses")
                .join(attached.withColumnRenamed("sample_accession", "biosample_id"),
-                     "biosample_id", "left"))
+                     "biosample_id", "left")
+               .select("biosample_id", "tracking_status", "characteristics", "relationships",
+                       *[F.coalesce(n, e).alias(n) for n, e in empty.items()]))
     return out
 
 
