@@ -37,7 +37,8 @@ def feature_tokens() -> Column:
         F.array(F.concat(F.lit("tax:"), F.coalesce(F.col("taxId").cast("string"), F.lit("none")))))
 
 
-def suggest_roles(samples: DataFrame, holdout: Column) -> DataFrame:
+def suggest_roles(samples: DataFrame, holdout: Column, num_features: int = 1 << 14,
+                  max_iter: int = 30) -> DataFrame:
     """Train on labelled samples outside ``holdout``; score held-out and
     unlabelled samples.
 
@@ -48,8 +49,8 @@ def suggest_roles(samples: DataFrame, holdout: Column) -> DataFrame:
     train = labelled.filter(~holdout)
     scored = samples.filter((F.col("role") == S.ERROR) | holdout)
     indexer = StringIndexer(inputCol="role", outputCol="label")
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18, binary=True)
-    lr = LogisticRegression(family="multinomial", maxIter=50, regParam=1e-3)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True)
+    lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=1e-3)
     model = Pipeline(stages=[indexer, hashing, lr]).fit(train)
     roles = model.stages[0].labels
     decoded = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=roles)
