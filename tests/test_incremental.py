@@ -127,3 +127,27 @@ def test_bulk_files_pair_actions_with_documents(spark):
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines.count('{"index":{"_index":"idx-20240506-0708"}}') == 2
     assert '{"tax_id":2,"page":0,"organism":null}' in lines
+
+
+def test_annotation_stream_matches_batch_load(spark, odd_root):
+    from taxaflow.plans import annotations
+    from taxaflow.streaming import annotations as stream
+
+    landing, _ = split_into_files(spark, odd_root, "annotation_lines", 3)
+    base = tempfile.mkdtemp(prefix="ann-stream-")
+    stream.run_annotation_load(spark, landing, f"{base}/t", f"{base}/c", max_files=1)
+    got = stream.run_annotation_load(spark, landing, f"{base}/t", f"{base}/c", max_files=1)
+    exp = annotations.annotation_table_load(spark, odd_root)
+    assert normalised(got.collect()) == normalised(exp.select(*got.columns).collect())
+
+
+def test_study_files_round_trip_through_the_sample_reader(spark, odd_root):
+    from taxaflow.plans import harvest
+    from taxaflow.sources import tables
+
+    records = harvest.study_sample_records(spark, odd_root)
+    out = os.path.join(tempfile.mkdtemp(prefix="harvest-"), "studies")
+    sinks.write_per_study(records, out)
+    back = tables.read_samples_jsonl(spark, f"{out}/portal=*/study_id=*/*.json")
+    cols = ["accession", "taxId", "project_name", "experiments", "assemblies", "analyses"]
+    assert normalised(back.select(*cols).collect()) == normalised(records.select(*cols).collect())
