@@ -151,3 +151,18 @@ def test_study_files_round_trip_through_the_sample_reader(spark, odd_root):
     back = tables.read_samples_jsonl(spark, f"{out}/portal=*/study_id=*/*.json")
     cols = ["accession", "taxId", "project_name", "experiments", "assemblies", "analyses"]
     assert normalised(back.select(*cols).collect()) == normalised(records.select(*cols).collect())
+
+
+def test_rollup_inputs_staged_from_harvest_files(spark, odd_root):
+    from taxaflow.plans import harvest, jobs, samples
+    from taxaflow.sources import tables
+
+    records = harvest.study_sample_records(spark, odd_root)
+    out = os.path.join(tempfile.mkdtemp(prefix="harvest-"), "studies")
+    sinks.write_per_study(records, out)
+    staged = jobs.stage_sample_files(spark, f"{out}/portal=*/study_id=*/*.json", odd_root)
+    staged_ids = {r.accession for r in tables.read_table(spark, staged, "biosamples", "accession").collect()}
+    assert staged_ids == {r.accession for r in records.select("accession").collect()}
+    specimens = {r.biosample_id for r in samples.specimen_table_load(spark, staged).collect()}
+    direct = {r.biosample_id for r in samples.specimen_table_load(spark, odd_root).collect()}
+    assert specimens <= direct
