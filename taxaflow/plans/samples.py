@@ -331,3 +331,49 @@ SELECT e.accession, link_type, position::INTEGER AS position, target,
        target IS NOT NULL AND target IN (SELECT accession FROM s) AS target_readable
 FROM e
 """
+
+
+COORDINATE_VALIDATION_SQL = f"""
+WITH {SQL_CURRENT},
+c AS (SELECT accession, characteristics['geographic location (latitude)'][1].text AS lat_text,
+             characteristics['geographic location (longitude)'][1].text AS lon_text
+      FROM s WHERE characteristics['geographic location (latitude)'] IS NOT NULL
+                OR characteristics['geographic location (longitude)'] IS NOT NULL),
+p AS (SELECT *, CASE WHEN regexp_full_match(trim(lat_text, ' '), '[+-]?[0-9]+(\\.[0-9]+)?')
+                     THEN trim(lat_text, ' ')::DOUBLE END AS lat,
+                CASE WHEN regexp_full_match(trim(lon_text, ' '), '[+-]?[0-9]+(\\.[0-9]+)?')
+                     THEN trim(lon_text, ' ')::DOUBLE END AS lon FROM c)
+SELECT accession, lat_text, lon_text, lat, lon,
+       CASE WHEN lat_text IS NULL OR lon_text IS NULL THEN 'missing'
+            WHEN lower(lat_text) = 'not collected' OR lower(lon_text) = 'not collected' THEN 'not_collected'
+            WHEN lat IS NULL OR lon IS NULL THEN 'unparseable'
+            WHEN NOT (lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) THEN 'out_of_range'
+            ELSE 'ok' END AS status
+FROM p
+"""
+
+WAREHOUSE_SAMPLE_RECORDS_SQL = f"""
+WITH {SQL_CURRENT},
+w AS (SELECT accession, role,
+        CASE WHEN characteristics['organism'] IS NOT NULL THEN {sql_fold('organism')} END AS organism,
+        coalesce(array_to_string(list_filter(list_transform(characteristics['organism'],
+                 lambda x: x.ontologyTerms[1]), lambda x: x IS NOT NULL), ', '), '') AS organism_ontology,
+        CASE WHEN characteristics['sex'] IS NOT NULL THEN {sql_fold('sex')} END AS sex,
+        CASE WHEN characteristics['organism part'] IS NOT NULL THEN {sql_fold('organism part')} END AS organism_part,
+        CASE WHEN characteristics['tolid'] IS NOT NULL THEN {sql_fold('tolid')} END AS tolid,
+        CASE WHEN characteristics['geographic location (latitude)'] IS NOT NULL
+             THEN {sql_fold('geographic location (latitude)')} END AS lat,
+        CASE WHEN characteristics['geographic location (longitude)'] IS NOT NULL
+             THEN {sql_fold('geographic location (longitude)')} END AS lon,
+        CASE WHEN characteristics['geographic location (region and locality)'] IS NOT NULL
+             THEN {sql_fold('geographic location (region and locality)')} END AS locality
+      FROM s WHERE role <> 'error'),
+h AS (SELECT scientific_name, arg_min_null(commonName, hit_rank) AS cn FROM common_names GROUP BY 1)
+SELECT accession, role, organism, organism_ontology,
+       CASE WHEN organism IS NULL OR organism = '' THEN NULL ELSE coalesce(h.cn, 'Not specified') END AS common_name,
+       sex, organism_part, tolid, lat, lon, locality,
+       CASE WHEN accession IN (SELECT sample_accession FROM read_runs) THEN 'Raw Data - Submitted'
+            WHEN accession IN (SELECT sample_accession FROM genome_assemblies) THEN 'Assemblies - Submitted'
+            ELSE 'Submitted to BioSamples' END AS tracking_status
+FROM w LEFT JOIN h ON h.scientific_name = w.organism
+"""

@@ -413,3 +413,53 @@ SELECT tax_id,
        (count(tolid))::INTEGER AS n_tolids
 FROM t GROUP BY tax_id
 """
+
+
+_SQL_SPECIES_BASE = f"""
+WITH {SQL_CURRENT},
+sp AS (SELECT accession, taxId,
+              CASE WHEN characteristics['organism'] IS NOT NULL THEN {sql_fold('organism')} END AS organism,
+              characteristics['project name'][1].text AS project
+       FROM s WHERE role = 'specimen' AND taxId IS NOT NULL),
+o AS (SELECT organism FROM portal_overrides
+      WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
+        AND json_type(doc, '$.annotation') = 'ARRAY' AND json_array_length(doc, '$.annotation') > 0),
+g AS (SELECT taxId AS tax_id, arg_min_null(organism, accession) AS organism,
+             bool_or(accession IN (SELECT sample_accession FROM read_runs)) AS has_runs,
+             bool_or(accession IN (SELECT sample_accession FROM genome_assemblies)) AS has_asm
+      FROM sp GROUP BY taxId),
+st AS (SELECT g.*, o.organism IS NOT NULL AS annotated,
+              CASE WHEN o.organism IS NOT NULL THEN 'Annotation Complete'
+                   WHEN has_asm THEN 'Assemblies - Submitted'
+                   WHEN has_runs THEN 'Raw Data - Submitted'
+                   ELSE 'Submitted to BioSamples' END AS current_status
+       FROM g LEFT JOIN o ON o.organism = g.organism)"""
+
+SPECIES_STATUS_LADDER_SQL = _SQL_SPECIES_BASE + """
+SELECT tax_id, current_status, 'Done' AS biosamples,
+       CASE WHEN has_runs THEN 'Done' ELSE 'Waiting' END AS mapped_reads,
+       CASE WHEN has_asm THEN 'Done' ELSE 'Waiting' END AS assemblies,
+       CASE WHEN has_runs THEN 'Done' ELSE 'Waiting' END AS raw_data,
+       'Waiting' AS annotation,
+       CASE WHEN annotated THEN 'Done' ELSE 'Waiting' END AS annotation_complete
+FROM st
+"""
+
+PROJECT_PROGRESS_REPORT_SQL = _SQL_SPECIES_BASE + """
+SELECT sp.project, st.current_status, count(DISTINCT sp.taxId) AS n_species, count(*) AS n_specimens
+FROM sp JOIN st ON st.tax_id = sp.taxId GROUP BY 1, 2
+"""
+
+SPECIES_SYMBIONT_STATUS_SQL = f"""
+WITH {SQL_CURRENT},
+t AS (SELECT DISTINCT taxId AS tax_id FROM s WHERE role = 'specimen' AND taxId IS NOT NULL),
+y AS (SELECT y.accession, h.taxId AS tax_id
+      FROM s y JOIN s h ON h.accession = y.characteristics['sample symbiont of'][1].text
+      WHERE y.role = 'symbiont' AND h.taxId IN (SELECT tax_id FROM t)),
+c AS (SELECT y.tax_id, count(DISTINCT y.accession) AS n_symbionts, count(DISTINCT a.accession) AS n_asm
+      FROM y LEFT JOIN genome_assemblies a ON a.sample_accession = y.accession GROUP BY y.tax_id)
+SELECT t.tax_id, coalesce(n_symbionts, 0) AS n_symbionts, coalesce(n_asm, 0) AS n_symbiont_assemblies,
+       CASE WHEN coalesce(n_symbionts, 0) > 0 THEN 'Submitted to BioSamples' END AS symbionts_biosamples_status,
+       CASE WHEN coalesce(n_asm, 0) > 0 THEN 'Assemblies Submitted' END AS symbionts_assemblies_status
+FROM t LEFT JOIN c ON c.tax_id = t.tax_id
+"""
