@@ -463,3 +463,25 @@ SELECT t.tax_id, coalesce(n_symbionts, 0) AS n_symbionts, coalesce(n_asm, 0) AS
        CASE WHEN coalesce(n_asm, 0) > 0 THEN 'Assemblies Submitted' END AS symbionts_assemblies_status
 FROM t LEFT JOIN c ON c.tax_id = t.tax_id
 """
+
+
+def _species_role_counts_sql() -> str:
+    from taxaflow.plans.hosts import _SQL_WALK
+
+    return _SQL_WALK + """,
+keys AS (
+  SELECT accession, 'specimen' AS role, taxId AS k FROM s WHERE role = 'specimen'
+  UNION ALL
+  SELECT y.accession, 'symbiont', h.taxId FROM s y
+  LEFT JOIN s h ON h.accession = y.characteristics['sample symbiont of'][1].text WHERE y.role = 'symbiont'
+  UNION ALL
+  SELECT accession, 'metagenome', host_tax_id FROM walk)
+SELECT k AS tax_id, count(*) FILTER (WHERE role = 'specimen') AS n_specimens,
+       count(*) FILTER (WHERE role = 'symbiont') AS n_symbionts,
+       count(*) FILTER (WHERE role = 'metagenome') AS n_metagenomes,
+       count(*) FILTER (WHERE role = 'specimen') > 0 AS has_specimen
+FROM keys WHERE k IS NOT NULL GROUP BY k
+"""
+
+
+SPECIES_ROLE_COUNTS_SQL = _species_role_counts_sql()
