@@ -46,7 +46,6 @@ def work_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="taxaflow-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
