@@ -36,9 +36,21 @@ def parse_taxon_documents(taxon_xml: DataFrame) -> DataFrame:
         ancestors.alias("lineage"))
 
 
+REVERSED_RANKS = "_reversed_ranks"
+
+
+def with_reversed_ranks(df: DataFrame, lineage: str = "lineage") -> DataFrame:
+    """Add the lineage's rank list, reversed, as a helper column.
+
+    A rank's last ancestor is then found with one ``array_position`` on the
+    reversed list instead of a lambda filter per rank.
+    """
+    return df.withColumn(REVERSED_RANKS, F.reverse(F.transform(F.col(lineage), lambda a: a.getField("_rank"))))
+
+
 def _last_of_rank(lineage: Column, rank: str) -> Column:
-    return F.try_element_at(F.filter(lineage, lambda a: a.getField("_rank") == F.lit(rank)),
-                            F.lit(-1))
+    from_end = F.array_position(F.col(REVERSED_RANKS), F.lit(rank))
+    return F.try_element_at(lineage, (F.size(lineage) + 1 - from_end).cast("int"))
 
 
 def _name_or_other(value: Column) -> Column:
@@ -47,7 +59,8 @@ def _name_or_other(value: Column) -> Column:
 
 def rank_entry(lineage: Column, rank: str) -> Column:
     """``{scientificName, commonName, tax_id}`` of ``rank``: the last ancestor
-    with that rank; missing or empty names are 'Other', a missing id null."""
+    with that rank; missing or empty names are 'Other', a missing id null.
+    Needs the column added by :func:`with_reversed_ranks`."""
     hit = _last_of_rank(lineage, rank)
     return F.struct(
         _name_or_other(hit.getField("_scientificName")).alias("scientificName"),
@@ -62,6 +75,7 @@ def rank_pivot(lineage: Column, ranks=S.TAXONOMY_RANKS) -> Column:
 
 def species_lineages(taxon_xml: DataFrame, species_ids: DataFrame) -> DataFrame:
     """Lineages of the given species (``tax_id`` column); only species whose
-    document has a lineage are returned."""
+    document has a lineage are returned, with the helper column of
+    :func:`with_reversed_ranks`."""
     docs = parse_taxon_documents(taxon_xml).filter(F.col("has_lineage"))
-    return species_ids.join(docs, "tax_id", "inner")
+    return with_reversed_ranks(species_ids.join(docs, "tax_id", "inner"))
