@@ -10,8 +10,6 @@ apart from well-formed documents that lack a path.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,7 +87,3 @@ def json_text(doc: Column, key: str) -> Column:
 def json_nonempty_array(doc: Column, key: str) -> Column:
     """True when ``key`` holds a non-empty JSON array."""
     return F.coalesce(F.json_array_length(json_text(doc, key)) > 0, F.lit(False))
-
-
-def any_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conditions)

@@ -46,13 +46,6 @@ def last_value(reversed_keys: Column, values: Column, key: str) -> Column:
     return F.replace(F.try_element_at(values, index), F.lit('"'), F.lit(""))
 
 
-def widened_columns(keys: Column, values: Column, names=S.ANNOTATION_KEYS) -> list[Column]:
-    """One column per listed key, named after it (``keys`` must be a column
-    computed once, e.g. a projected alias, as it is reversed here)."""
-    reversed_keys = F.reverse(keys)
-    return [last_value(reversed_keys, values, k).alias(k) for k in names]
-
-
 def item_first_tokens(info: Column) -> Column:
     """First token of every non-blank item, in line order."""
     return F.regexp_extract_all(info, F.lit(NONBLANK_ITEM), 1)

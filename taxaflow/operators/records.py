@@ -15,11 +15,6 @@ DIGITS = r"^[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def digits_value(text: Column) -> Column:
-    """The number in an all-ASCII-digit text, else null ('' is null)."""
-    return F.when(text.rlike(DIGITS), F.try_to_number(text, F.lit("9" * 38)).cast("decimal(38,0)"))
-
-
 def digits_long(text: Column) -> Column:
     """An all-digit text as a bigint (null if not all digits or too big)."""
     return F.when(text.rlike(DIGITS), text.try_cast("bigint"))
@@ -53,16 +48,3 @@ def with_record_counts(samples: DataFrame, read_runs: DataFrame,
     return (samples.join(runs, "accession", "left").join(asm, "accession", "left")
             .withColumn("n_runs", F.coalesce("n_runs", F.lit(0)))
             .withColumn("n_assemblies", F.coalesce("n_assemblies", F.lit(0))))
-
-
-def run_volumes(read_runs: DataFrame) -> DataFrame:
-    """Per distinct run: ``run_accession, sample_accession, reads, bases``.
-
-    Reads and bases are the largest all-digit ``read_count`` and
-    ``base_count`` over the run's rows (null when none is all digits).  A
-    run listed under several studies counts once.
-    """
-    return (read_runs
-            .groupBy("run_accession", "sample_accession")
-            .agg(F.max(digits_long(F.col("read_count"))).alias("reads"),
-                 F.max(digits_long(F.col("base_count"))).alias("bases")))

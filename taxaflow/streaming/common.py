@@ -43,15 +43,6 @@ def _with_epoch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
 
 
-def earlier_epochs(spark: SparkSession, folder: str, epoch_id: int, schema) -> DataFrame:
-    """Rows written by micro-batches before ``epoch_id`` (empty if none)."""
-    try:
-        prior = spark.read.schema(_with_epoch(schema)).parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return prior.filter(F.col("epoch") < epoch_id).drop("epoch")
-
-
 def all_epochs(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Every row written by committed micro-batches."""
     try:
@@ -74,3 +65,32 @@ def utc_day(df: DataFrame, name: str):
     if isinstance(df.schema[name].dataType, T.TimestampNTZType):
         return F.to_date(F.col(name))
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(name)) / 86400).cast("int"))
+
+
+def distinct_count_stream(rows: DataFrame, keys: list[str], group: list[str], name: str,
+                          folder: str, checkpoint: str, schema: T.StructType) -> DataFrame:
+    """Count distinct ``keys`` per ``group`` over a stream, exactly once.
+
+    ``dropDuplicates`` keeps every key seen so far in the stream's state
+    store (an indexed lookup per key, restored from ``checkpoint`` after a
+    restart), so each micro-batch passes on only keys never seen before; the
+    batch writes its per-group increments to its own epoch folder.  The
+    count is the sum of the increments.
+    """
+    fresh = rows.select(*dict.fromkeys(group + keys)).dropDuplicates(keys)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch.groupBy(*group).agg(F.count(F.lit(1)).alias(name)), folder, epoch_id)
+    run_available(fresh.writeStream.foreachBatch(write), checkpoint)
+    return (all_epochs(rows.sparkSession, folder, schema).groupBy(*group)
+            .agg(F.sum(name).cast("bigint").alias(name)))
+
+
+def row_count_stream(rows: DataFrame, group: list[str], name: str, folder: str, checkpoint: str,
+                     schema: T.StructType) -> DataFrame:
+    """Count rows per ``group`` over a stream, exactly once (stateless)."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch.groupBy(*group).agg(F.count(F.lit(1)).alias(name)), folder, epoch_id)
+    run_available(rows.writeStream.foreachBatch(write), checkpoint)
+    return (all_epochs(rows.sparkSession, folder, schema).groupBy(*group)
+            .agg(F.sum(name).cast("bigint").alias(name)))

@@ -60,50 +60,32 @@ def registry_latest_stream(spark: SparkSession, root: str) -> DataFrame:
     return run_registry_latest(spark, root, f"{base}/table", f"{base}/checkpoint")
 
 
-VERSION_TYPE = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("day", T.DateType()),
-    T.StructField("status", T.IntegerType()), T.StructField("accession", T.StringType())])
-PAIR_TYPE = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("status", T.IntegerType()),
-    T.StructField("accession", T.StringType())])
-DAILY_TYPE = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("status", T.IntegerType()),
-    T.StructField("n_versions", T.LongType()), T.StructField("n_accessions", T.LongType())])
+def _cell_type(name: str) -> T.StructType:
+    return T.StructType([T.StructField("day", T.DateType()), T.StructField("status", T.IntegerType()),
+                         T.StructField(name, T.LongType())])
 
 
 def run_registry_daily(spark: SparkSession, root: str, folder: str, checkpoint: str,
                        max_files: int | None = None) -> DataFrame:
     """Run (or resume) the per-day version counts and return the counts.
 
-    Each micro-batch keeps only versions (seqs) not seen in earlier batches,
-    and only (day, status, accession) pairs not seen before, and writes the
-    count increments of its day and status cells.  Nothing is dropped for
-    being late: a late version counts in its own day.
+    Two small streams over the registry: one keeps versions (seqs) never
+    seen before, the other (day, status, accession) triples never seen
+    before; each writes per-cell increments per micro-batch.  Nothing is
+    dropped for being late: a late version counts in its own day.
     """
-    source = C.read_stream(spark, root, TB.SAMPLE_REGISTRY, max_files)
-    rows = source.select("seq", C.utc_day(source, "updated_at").alias("day"), "status", "accession")
-    versions_dir, pairs_dir, counts_dir = f"{folder}/versions", f"{folder}/pairs", f"{folder}/counts"
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        ss = batch.sparkSession
-        fresh = batch.dropDuplicates(["seq"]).join(
-            C.earlier_epochs(ss, versions_dir, epoch_id, VERSION_TYPE).select("seq"), "seq", "left_anti")
-        C.write_epoch(fresh, versions_dir, epoch_id)
-        fresh = ss.read.parquet(f"{versions_dir}/epoch={epoch_id}")
-        pairs = fresh.select("day", "status", "accession").distinct().join(
-            C.earlier_epochs(ss, pairs_dir, epoch_id, PAIR_TYPE), ["day", "status", "accession"], "left_anti")
-        C.write_epoch(pairs, pairs_dir, epoch_id)
-        pairs = ss.read.parquet(f"{pairs_dir}/epoch={epoch_id}")
-        v = fresh.groupBy("day", "status").agg(F.count(F.lit(1)).alias("n_versions"))
-        a = pairs.groupBy("day", "status").agg(F.count(F.lit(1)).alias("n_accessions"))
-        delta = v.join(a, ["day", "status"], "full").select(
-            "day", "status", F.coalesce("n_versions", F.lit(0)).alias("n_versions"),
-            F.coalesce("n_accessions", F.lit(0)).alias("n_accessions"))
-        C.write_epoch(delta, counts_dir, epoch_id)
-    C.run_available(rows.writeStream.foreachBatch(apply), checkpoint)
-    return (C.all_epochs(spark, counts_dir, DAILY_TYPE).groupBy("day", "status")
-            .agg(F.sum("n_versions").cast("bigint").alias("n_versions"),
-                 F.sum("n_accessions").cast("bigint").alias("n_accessions")))
+    def rows():
+        source = C.read_stream(spark, root, TB.SAMPLE_REGISTRY, max_files)
+        return source.select("seq", C.utc_day(source, "updated_at").alias("day"), "status", "accession")
+    cell = ["day", "status"]
+    versions = C.distinct_count_stream(rows(), ["seq"], cell, "n_versions", f"{folder}/versions",
+                                       f"{checkpoint}/versions", _cell_type("n_versions"))
+    accessions = C.distinct_count_stream(rows(), ["day", "status", "accession"], cell, "n_accessions",
+                                         f"{folder}/accessions", f"{checkpoint}/accessions",
+                                         _cell_type("n_accessions"))
+    return versions.join(accessions, cell, "full").select(
+        "day", "status", F.coalesce("n_versions", F.lit(0)).alias("n_versions"),
+        F.coalesce("n_accessions", F.lit(0)).alias("n_accessions"))
 
 
 def registry_daily_updates_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -11,41 +11,32 @@ from taxaflow.session import fresh_dir
 from taxaflow.sources import tables as TB
 from taxaflow.streaming import common as C
 
-RUN_PAIR = T.StructType([T.StructField("study_id", T.StringType()), T.StructField("value", T.StringType())])
-COUNTS = T.StructType([T.StructField("study_id", T.StringType()), T.StructField("n_runs", T.LongType()),
-                       T.StructField("n_samples", T.LongType()), T.StructField("n_rows", T.LongType())])
+def _study_type(name: str) -> T.StructType:
+    return T.StructType([T.StructField("study_id", T.StringType()), T.StructField(name, T.LongType())])
 
 
 def run_run_arrivals(spark: SparkSession, root: str, folder: str, checkpoint: str,
                      max_files: int | None = None) -> DataFrame:
     """Run (or resume) the per-study arrival counts and return them.
 
-    Runs and samples are de-duplicated across micro-batches against the
-    (study, run) and (study, sample) pairs stored by earlier batches; row
-    counts simply add up.
+    Three small streams over the run reports: distinct (study, run) pairs
+    and distinct (study, sample) pairs are kept in the streams' state stores
+    so each is counted once across micro-batches and restarts; row counts
+    simply add up.
     """
-    rows = C.read_stream(spark, root, TB.READ_RUNS, max_files).select(
-        "study_id", "run_accession", "sample_accession")
-
-    def new_pairs(batch, name, col, epoch_id):
-        pairs = batch.select("study_id", F.col(col).alias("value")).distinct()
-        if name == "samples":
-            pairs = pairs.filter(F.col("value") != "")
-        seen = C.earlier_epochs(batch.sparkSession, f"{folder}/{name}", epoch_id, RUN_PAIR)
-        C.write_epoch(pairs.join(seen, ["study_id", "value"], "left_anti"), f"{folder}/{name}", epoch_id)
-        return (batch.sparkSession.read.parquet(f"{folder}/{name}/epoch={epoch_id}")
-                .groupBy("study_id").agg(F.count(F.lit(1)).alias(f"n_{name}")))
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        runs = new_pairs(batch, "runs", "run_accession", epoch_id)
-        samples = new_pairs(batch, "samples", "sample_accession", epoch_id)
-        rows_n = batch.groupBy("study_id").agg(F.count(F.lit(1)).alias("n_rows"))
-        delta = rows_n.join(runs, "study_id", "left").join(samples, "study_id", "left").select(
-            "study_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_runs", "n_samples", "n_rows")])
-        C.write_epoch(delta, f"{folder}/counts", epoch_id)
-    C.run_available(rows.writeStream.foreachBatch(apply), checkpoint)
-    return (C.all_epochs(spark, f"{folder}/counts", COUNTS).groupBy("study_id")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_runs", "n_samples", "n_rows")]))
+    def rows():
+        return C.read_stream(spark, root, TB.READ_RUNS, max_files).select(
+            "study_id", "run_accession", "sample_accession")
+    runs = C.distinct_count_stream(rows(), ["study_id", "run_accession"], ["study_id"], "n_runs",
+                                   f"{folder}/runs", f"{checkpoint}/runs", _study_type("n_runs"))
+    samples = C.distinct_count_stream(rows().filter(F.col("sample_accession") != ""),
+                                      ["study_id", "sample_accession"], ["study_id"], "n_samples",
+                                      f"{folder}/samples", f"{checkpoint}/samples", _study_type("n_samples"))
+    total = C.row_count_stream(rows(), ["study_id"], "n_rows", f"{folder}/rows", f"{checkpoint}/rows",
+                               _study_type("n_rows"))
+    return (total.join(runs, "study_id", "left").join(samples, "study_id", "left")
+            .select("study_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                  for c in ("n_runs", "n_samples", "n_rows")]))
 
 
 def run_arrivals_stream(spark: SparkSession, root: str) -> DataFrame:

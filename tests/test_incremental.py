@@ -166,3 +166,22 @@ def test_rollup_inputs_staged_from_harvest_files(spark, odd_root):
     specimens = {r.biosample_id for r in samples.specimen_table_load(spark, staged).collect()}
     direct = {r.biosample_id for r in samples.specimen_table_load(spark, odd_root).collect()}
     assert specimens <= direct
+
+
+def test_portal_index_pages_unwrap_to_species_rows(spark):
+    import json as _json
+
+    from taxaflow.sources import tables
+
+    folder = tempfile.mkdtemp(prefix="portal-")
+    pages = [{"results": [{"_source": {"organism": "A", "assemblies": [{"accession": "G1"}],
+                                       "metagenomes_assemblies": None, "symbionts_assemblies": []}},
+                          {"_source": {"organism": "B"}}]},
+             {"results": [{"_source": {"organism": "C", "assemblies": [{"accession": "G2"}, {"accession": "G2"}]}}]}]
+    for i, page in enumerate(pages):
+        with open(os.path.join(folder, f"page{i}.json"), "w") as fh:
+            _json.dump(page, fh)
+    rows = {r.organism: r for r in tables.read_portal_index(spark, folder).collect()}
+    assert set(rows) == {"A", "B", "C"}
+    assert [a.accession for a in rows["C"].assemblies] == ["G2", "G2"]
+    assert rows["A"].metagenomes_assemblies is None and rows["B"].assemblies is None
