@@ -75,20 +75,28 @@ class RegistryState:
                 .unionByName(batch_records.select(F.col("sample_accession").alias("accession")))
                 .distinct())
 
-    def samples(self, up_to: int | None = None) -> DataFrame:
-        """Current version of every accession (all statuses)."""
+    def samples(self, up_to: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Current version of every accession (all statuses), or only of the
+        accessions in ``only`` (which are selected before the reduction, so
+        only their versions are shuffled)."""
         log = _read_log(self.spark, f"{self.folder}/versions", VERSION_TYPE)
         if up_to is not None:
             log = log.filter(F.col("batch") <= up_to)
+        if only is not None:
+            log = log.join(only.select("accession"), "accession", "left_semi")
         carried = [c for c in VERSION_TYPE.fieldNames() if c != "accession"]
         return (log.groupBy("accession").agg(F.max_by(F.struct(*carried), F.col("seq")).alias("v"))
                 .select("accession", *[F.col(f"v.{c}").alias(c) for c in carried]))
 
-    def record_flags(self, up_to: int | None = None) -> DataFrame:
-        """``accession, has_runs, has_assemblies`` for samples with records."""
+    def record_flags(self, up_to: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """``accession, has_runs, has_assemblies`` for samples with records
+        (optionally only for the accessions in ``only``)."""
         log = _read_log(self.spark, f"{self.folder}/records", RECORD_TYPE)
         if up_to is not None:
             log = log.filter(F.col("batch") <= up_to)
+        if only is not None:
+            log = log.join(only.select(F.col("accession").alias("sample_accession")), "sample_accession",
+                           "left_semi")
         return (log.groupBy(F.col("sample_accession").alias("accession"))
                 .agg(F.max(F.col("kind") == "run").alias("has_runs"),
                      F.max(F.col("kind") == "assembly").alias("has_assemblies")))
@@ -145,8 +153,8 @@ class SpecimenTableMerger:
         if self.state.committed(batch_id):
             return
         touched = self.state.add(batch_id, biosamples, runs, assemblies)
-        current = self.state.samples(up_to=batch_id).join(touched, "accession", "left_semi")
-        flags = self.state.record_flags(up_to=batch_id)
+        current = self.state.samples(up_to=batch_id, only=touched)
+        flags = self.state.record_flags(up_to=batch_id, only=touched)
         rows = current.join(flags, "accession", "left")
         specimens = rows.filter(_is_specimen(rows)).select(
             F.col("accession").alias("biosample_id"), F.col("seq").alias("version_seq"),
@@ -172,15 +180,20 @@ class SpeciesStatusMerger:
     def apply(self, batch_id: int, biosamples: DataFrame, runs: DataFrame, assemblies: DataFrame) -> None:
         if self.state.committed(batch_id):
             return
-        before = self.state.samples(up_to=batch_id - 1)
         touched = self.state.add(batch_id, biosamples, runs, assemblies)
-        after = self.state.samples(up_to=batch_id)
-        affected = (before.join(touched, "accession", "left_semi").select("taxId")
-                    .unionByName(after.join(touched, "accession", "left_semi").select("taxId"))
+        before = self.state.samples(up_to=batch_id - 1, only=touched)
+        after_touched = self.state.samples(up_to=batch_id, only=touched)
+        affected = (before.select("taxId").unionByName(after_touched.select("taxId"))
                     .filter(F.col("taxId").isNotNull()).distinct())
+        # Accessions that ever carried an affected taxon; only they can be
+        # current specimens of an affected species.
+        log = _read_log(self.spark, f"{self.state.folder}/versions", VERSION_TYPE).filter(
+            F.col("batch") <= batch_id)
+        candidates = log.join(affected, "taxId", "left_semi").select("accession").distinct()
+        after = self.state.samples(up_to=batch_id, only=candidates)
         specimens = (after.filter(_is_specimen(after) & F.col("taxId").isNotNull())
                      .join(affected, "taxId", "left_semi")
-                     .join(self.state.record_flags(up_to=batch_id), "accession", "left"))
+                     .join(self.state.record_flags(up_to=batch_id, only=candidates), "accession", "left"))
         per_species = (specimens.groupBy(F.col("taxId").alias("tax_id"))
                        .agg(F.min(F.struct("accession", "organism")).getField("organism").alias("organism"),
                             F.max(F.coalesce("has_runs", F.lit(False))).alias("has_runs"),
