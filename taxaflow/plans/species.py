@@ -466,9 +466,9 @@ FROM t LEFT JOIN c ON c.tax_id = t.tax_id
 
 
 def _species_role_counts_sql() -> str:
-    from taxaflow.plans.hosts import _SQL_WALK
+    from taxaflow.plans.hosts import METAGENOME_WALK_SQL_CTE
 
-    return _SQL_WALK + """,
+    return METAGENOME_WALK_SQL_CTE + """,
 keys AS (
   SELECT accession, 'specimen' AS role, taxId AS k FROM s WHERE role = 'specimen'
   UNION ALL

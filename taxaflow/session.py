@@ -10,8 +10,11 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings the jobs rely on.  AQE re-plans joins at runtime (broadcast when a
 # side turns out small, split skewed partitions) and coalesces small shuffle
-# partitions; timestamps are handled in UTC.
+# partitions; timestamps are handled in UTC; stream state (the keys seen by
+# the deduplicating streams) lives in RocksDB rather than executor heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
