@@ -147,6 +147,7 @@ def test_lineage_pivot_and_errors(spark, ref_root):
         taxon_xml=[{"tax_id": 5, "xml": LINEAGE},
                    {"tax_id": 6, "xml": '<S><taxon scientificName="Sp two"><lineage/></taxon></S>'},
                    {"tax_id": 7, "xml": '<S><taxon scientificName="Sp three"></taxon></S>'},
+                   # Made up for the test: a truncated, unparseable document.
                    {"tax_id": 8, "xml": '<S><taxon scientificName="Sp four"><lineage><tax'}])
     pivot = {(r.tax_id, r.rank): (r.scientific_name, r.common_name, r.rank_tax_id)
              for r in species.species_lineage_pivot(spark, root).collect()}
@@ -170,6 +171,7 @@ def test_curated_overlay_key_presence(spark, ref_root):
         portal_overrides=[{"organism": "Nulled", "doc": json.dumps({"commonName": None, "goat_info": None})},
                           {"organism": "Empty doc", "doc": "{}"},
                           {"organism": "No notes", "doc": json.dumps({"annotation": [], "show_tolqc": True})},
+                          # Made up for the test: a document that is not valid JSON.
                           {"organism": "Broken", "doc": "{not json"}])
     rows = {r.tax_id: r for r in species.curated_overlay(spark, root).collect()}
     assert rows[1].common_name is None and rows[1].goat_info == "null"
@@ -181,6 +183,7 @@ def test_curated_overlay_key_presence(spark, ref_root):
 
 
 def test_annotation_items(spark, ref_root):
+    # Made up for the test: an attribute string with junk and empty items.
     info = 'tag "a"; tag "b"; gene_name "two words"; junk;; exon_number  "3"; gene_id "g1"'
     root = build(spark, ref_root, annotation_lines=[
         {"accession": "GCA1", "record_type": "exon", "info": info},
