@@ -485,3 +485,31 @@ FROM keys WHERE k IS NOT NULL GROUP BY k
 
 
 SPECIES_ROLE_COUNTS_SQL = _species_role_counts_sql()
+
+
+CURATED_OVERLAY_SQL = _SQL_SPECIES_BASE + """,
+h AS (SELECT scientific_name, arg_min_null(commonName, hit_rank) AS cn FROM common_names GROUP BY 1),
+d AS (SELECT organism, doc FROM portal_overrides WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),
+j AS (SELECT st.tax_id, st.organism,
+             CASE WHEN st.organism IS NULL OR st.organism = '' THEN NULL
+                  ELSE coalesce(h.cn, 'Not specified') END AS base, d.doc,
+             coalesce(list_contains(json_keys(d.doc), 'commonName'), false) AS has_cn,
+             coalesce(list_contains(json_keys(d.doc), 'commonNameSource'), false) AS has_src,
+             coalesce(list_contains(json_keys(d.doc), 'show_tolqc'), false) AS has_qc,
+             coalesce(list_contains(json_keys(d.doc), 'nbnatlas'), false) AS has_nbn,
+             coalesce(list_contains(json_keys(d.doc), 'goat_info'), false) AS has_goat
+      FROM st LEFT JOIN h ON h.scientific_name = st.organism LEFT JOIN d ON d.organism = st.organism)
+SELECT tax_id, organism,
+       CASE WHEN has_cn THEN json_extract_string(doc, '$.commonName') ELSE base END AS common_name,
+       CASE WHEN has_src THEN json_extract_string(doc, '$.commonNameSource') ELSE 'NCBI_taxon' END
+         AS common_name_source,
+       CASE WHEN has_qc THEN TRY_CAST(json_extract_string(doc, '$.show_tolqc') AS BOOLEAN) ELSE false END
+         AS show_tolqc,
+       CASE WHEN has_nbn THEN json_extract_string(doc, '$.nbnatlas') END AS nbnatlas,
+       (CASE WHEN json_type(doc, '$.genome_notes') = 'ARRAY' THEN json_array_length(doc, '$.genome_notes')
+             ELSE 0 END)::INTEGER AS n_genome_notes,
+       CASE WHEN has_goat THEN json_extract(doc, '$.goat_info')::VARCHAR ELSE '{}' END AS goat_info,
+       coalesce(json_type(doc, '$.annotation') = 'ARRAY' AND json_array_length(doc, '$.annotation') > 0, false)
+         AS annotated
+FROM j
+"""
