@@ -513,3 +513,27 @@ SELECT tax_id, organism,
          AS annotated
 FROM j
 """
+
+
+def _species_data_hoist_sql() -> str:
+    from taxaflow.plans.hosts import METAGENOME_WALK_SQL_CTE
+
+    return METAGENOME_WALK_SQL_CTE + """,
+keys AS (
+  SELECT accession, 'specimen' AS role, taxId AS k FROM s WHERE role = 'specimen'
+  UNION ALL
+  SELECT y.accession, 'symbiont', h.taxId FROM s y
+  JOIN s h ON h.accession = y.characteristics['sample symbiont of'][1].text WHERE y.role = 'symbiont'
+  UNION ALL
+  SELECT accession, 'metagenome', host_tax_id FROM walk),
+placed AS (SELECT * FROM keys
+           WHERE k IN (SELECT taxId FROM s WHERE role = 'specimen' AND taxId IS NOT NULL)),
+rec AS (SELECT DISTINCT sample_accession, 'run' AS record_kind, run_accession AS record_accession FROM read_runs
+        UNION SELECT DISTINCT sample_accession, 'assembly', accession FROM genome_assemblies)
+SELECT placed.k AS tax_id, placed.role, placed.accession AS member_accession, rec.record_kind,
+       rec.record_accession
+FROM placed JOIN rec ON rec.sample_accession = placed.accession
+"""
+
+
+SPECIES_DATA_HOIST_SQL = _species_data_hoist_sql()
