@@ -1,11 +1,13 @@
 """Connected components of an undirected graph given as an edge table.
 
-Min-label propagation with pointer jumping: every round each vertex takes
-the smallest label among itself and its neighbours, then jumps to the
-label of its label.  Labels only decrease, so the loop stops when a round
-changes nothing; the label is then the smallest vertex id of the
-component.  Each round's labels are checkpointed to the shared work folder,
-so the plan of a round never grows with the number of rounds.
+Every edge points from its larger to its smaller vertex.  Two steps
+alternate: the first hangs the larger neighbours of a vertex on the smallest
+neighbour it knows, the second does so with its smaller neighbours.  Both
+keep components as they are, and they end in stars whose centre is the
+smallest vertex of each component.  The number of rounds grows with the
+logarithm of a component's length, so long chains are fine; the loop ends
+only when a round changes nothing.  Each round is written to the shared work
+folder, so plans do not grow and lost executors can be replaced.
 """
 
 from __future__ import annotations
@@ -13,31 +15,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxaflow.session import work_dir
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``vertex, label`` for every vertex of ``vertices(vertex)``;
-    ``edges(src, dst)`` are undirected and may repeat."""
-    work_dir(vertices.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst")).distinct()).checkpoint(eager=True)
-    labels = vertices.select("vertex", F.col("vertex").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("vertex", "dst"), "dst")
-                   .groupBy(F.col("src").alias("vertex")).agg(F.min("label").alias("offer")))
-        lowered = (labels.join(offered, "vertex", "left")
-                   .select("vertex", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = (lowered.alias("a")
-                  .join(lowered.alias("b"), F.col("a.label") == F.col("b.vertex"), "left")
-                  .select(F.col("a.vertex").alias("vertex"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.alias("n").join(labels.alias("o"), "vertex")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+from taxaflow.operators.skew import lookup_join
+from taxaflow.session import staged
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``vertex, label`` for every vertex that is not the smallest of its
+    component; label is the smallest.  ``edges(src, dst)`` are undirected
+    and may repeat; edges with a null end or from a vertex to itself do not
+    count."""
+    current = staged(edges.filter(F.col("src") != F.col("dst"))
+                     .select(F.greatest("src", "dst").alias("vertex"), F.least("src", "dst").alias("label"))
+                     .distinct(), "edges")
+    state = None
+    while True:
+        current = staged(_hang_smaller(staged(_hang_larger(current), "edges")), "edges")
+        now = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("vertex", "label"))).first()
+        if now == state:
+            return current
+        state = now
+
+
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    """Each vertex hands its smallest neighbour to its larger neighbours."""
+    smallest = (edges.select("vertex", "label")
+                .union(edges.select(F.col("label").alias("vertex"), F.col("label")))
+                .groupBy("vertex").agg(F.min("label").alias("smallest")))
+    return (lookup_join(edges.withColumnRenamed("label", "via"), smallest.withColumnRenamed("vertex", "via"),
+                        ["via"], ["vertex"], "inner")
+            .select("vertex", F.col("smallest").alias("label")).distinct())
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    """Each vertex and its smaller neighbours go to the smallest of them."""
+    smallest = edges.groupBy("vertex").agg(F.min("label").alias("smallest"))
+    moved = (lookup_join(edges, smallest, ["vertex"], ["label"], "inner")
+             .filter(F.col("label") != F.col("smallest"))
+             .select(F.col("label").alias("vertex"), F.col("smallest").alias("label")))
+    return moved.union(smallest).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``vertex, label`` for every vertex of ``vertices(vertex)``: the label is
+    the smallest vertex of its component."""
+    stars = component_stars(edges)
+    return (vertices.select("vertex").join(stars, "vertex", "left")
+            .select("vertex", F.coalesce("label", "vertex").alias("label")))
