@@ -10,17 +10,18 @@ it and how many tokens ago.  These are the states of a deterministic
 transducer; each transition carries the change in the number of tokens.
 States and transitions are compiled when a text first needs them.
 
-A block of texts is one long row of symbols.  It is cut into chunks that
-run side by side.  A chunk's map from entry state to exit state and counts is
-first taken at the start state; the scan over chunks then hands each exit on
-to the next chunk, which is run again from there only until it meets its
-earlier run, mostly at the next word.
+No piece holds a space behind another character, so the transducer is back
+in its start state wherever a word's space begins.  Texts are cut there: the
+state map of such a chunk is the same for every entry, a number of tokens and
+the start state, and a scan over the chunks adds the numbers up.  Equal chunks
+of a block of texts run through the transducer once.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,13 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-END_OF_TEXT = 0x110000
+CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 OVER_LIMIT = 4096
-LANES = 4096
-BLOCK_SYMBOLS = 8 << 20
-# Table cells (states x symbols) that a task keeps; beyond, it starts anew.
-MOST_CELLS = 24 << 20
-START = 0
+BLOCK_CHARS = 32 << 20
+# States and counted chunks that a task keeps; beyond, it starts anew.
+MOST_STATES = 200_000
+MOST_CHUNKS = 1_000_000
+# One piece may begin here, after nothing it could merge with.
+START = ((0, "", 0),)
 
 
 class Transducer:
@@ -46,6 +48,7 @@ class Transducer:
         self.trie: dict[int, dict[str, int]] = {0: {}}
         self.piece_at: dict[int, str] = {}
         self.follows: dict[tuple[str, str], bool] = {}
+        self.counted = Counted(self.run)
         for piece in scores:
             if self.merge(piece) == [piece]:
                 node = 0
@@ -57,13 +60,9 @@ class Transducer:
 
     def forget(self) -> None:
         """Drops all compiled states but the start."""
-        self.symbol_of = np.full(END_OF_TEXT + 1, -1, np.int32)
-        self.symbols: list[str | int] = [0, 1, 2, 3, 4]
-        self.symbol_of[END_OF_TEXT] = 0
-        start = ((0, "", 0),)
-        self.states, self.number = [start], {start: START}
-        self.next = np.full((1024, 128), -1, np.int32)
-        self.change = np.zeros((1024, 128), np.int8)
+        self.start: dict[str, tuple[dict, int]] = {}
+        self.states = {START: self.start}
+        self.meaning = {id(self.start): START}
 
     def merge(self, text: str) -> list[str]:
         """The BPE tokens of a short text, by its best merge each time."""
@@ -82,98 +81,59 @@ class Transducer:
             self.follows[left, right] = not left or self.merge(left + right) == [left, right]
         return self.follows[left, right]
 
-    def symbolise(self, codes: np.ndarray) -> np.ndarray:
-        """Symbol numbers: 0 ends a text, 1 to 4 stand for characters without
-        a piece, by their bytes in UTF-8, and each other character has its own."""
-        found = self.symbol_of[codes]
-        if (found < 0).any():
-            for code in np.unique(codes[found < 0]).tolist():
-                char = SPACE if code == 0x20 else chr(code)
-                if char not in self.scores:
-                    self.symbol_of[code] = len(char.encode())
-                elif char in self.symbols:
-                    self.symbol_of[code] = self.symbols.index(char)
-                else:
-                    self.symbol_of[code] = len(self.symbols)
-                    self.symbols.append(char)
-            found = self.symbol_of[codes]
-            if len(self.symbols) > self.next.shape[1]:
-                self._grow(0, len(self.symbols))
-        return found
-
-    def _grow(self, states: int, symbols: int) -> None:
-        more = ((0, states), (0, symbols))
-        self.next = np.pad(self.next, more, constant_values=-1)
-        self.change = np.pad(self.change, more)
-
-    def compile(self, state: int, symbol: int) -> None:
-        """Adds one transition, and its target state if that is new."""
-        if symbol < 5:
-            target, change = ((0, "", 0),), symbol
-        else:
-            char, under_way, last = self.symbols[symbol], [], None
-            for node, before, ago in self.states[state]:
+    def compile(self, state: dict, char: str) -> tuple[dict, int]:
+        """Adds the transition for ``char``, and its target if that is new."""
+        target, change = START, len(char.encode())
+        if char in self.scores:
+            under_way, last = [], ""
+            for node, before, ago in self.meaning[id(state)]:
                 node = self.trie[node].get(char, -1)
                 if node < 0:
                     continue
-                if node in self.piece_at and last is None and self.may_follow(before, self.piece_at[node]):
+                if not last and node in self.piece_at and self.may_follow(before, self.piece_at[node]):
                     last, change = self.piece_at[node], 1 - ago
                 if self.trie[node]:
                     under_way.append((node, before, ago))
             target = (*((node, before, ago + change) for node, before, ago in under_way), (0, last, 0))
-        if target not in self.number:
-            if len(self.states) == len(self.next):
-                self._grow(len(self.next), 0)
-            self.number[target] = len(self.states)
-            self.states.append(target)
-        self.next[state, symbol] = self.number[target]
-        self.change[state, symbol] = change
-
-    def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        found = self.next[states, symbols]
-        if (found < 0).any():
-            for state, symbol in set(zip(states[found < 0].tolist(), symbols[found < 0].tolist())):
-                self.compile(state, symbol)
-            found = self.next[states, symbols]
-        return found
-
-    def changes(self, symbols: np.ndarray) -> np.ndarray:
-        """The change in the number of tokens at each symbol."""
-        steps = -(-len(symbols) // LANES)
-        lanes = np.zeros(steps * LANES, np.int32)
-        lanes[:len(symbols)] = symbols
-        lanes = np.ascontiguousarray(lanes.reshape(LANES, steps).T)
-        entered = np.empty((steps + 1, LANES), np.int32)
-        entered[0] = START
-        for i in range(steps):
-            entered[i + 1] = self.step(entered[i], lanes[i])
-        while True:
-            # Chunks whose entry differs from the exit of the chunk before.
-            exits = np.append(START, entered[-1, :-1])
-            lane = np.flatnonzero(entered[0] != exits)
-            if not len(lane):
-                break
-            state = exits[lane]
-            for i in range(steps + 1):
-                differs = entered[i, lane] != state
-                lane, state = lane[differs], state[differs]
-                if not len(lane):
-                    break
-                entered[i, lane] = state
-                if i < steps:
-                    state = self.step(state, lanes[i, lane])
-        return self.change[entered[:-1], lanes].T.reshape(-1)[:len(symbols)]
+        if target not in self.states:
+            self.states[target] = {}
+            self.meaning[id(self.states[target])] = target
+        state[char] = self.states[target], change
+        return state[char]
+
+    def run(self, chunk: str) -> int:
+        """The tokens of a chunk that begins in the start state."""
+        if len(self.states) > MOST_STATES:
+            self.forget()
+        state, tokens = self.start, 0
+        for char in chunk:
+            state, change = state.get(char) or self.compile(state, char)
+            tokens += change
+        return tokens
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Tokens of each text, with the space that the library puts before
         a text that isn't empty."""
-        end = np.array([END_OF_TEXT], "<u4").tobytes()
-        coded = [(SPACE + text).encode("utf-32-le") + end if text else end for text in texts]
-        if self.next.size > MOST_CELLS:
-            self.forget()
-        symbols = self.symbolise(np.frombuffer(b"".join(coded), "<u4"))
-        begins = np.cumsum([0, *(len(c) // 4 for c in coded[:-1])])
-        return np.add.reduceat(self.changes(symbols), begins, dtype=np.int64)
+        if len(self.counted) > MOST_CHUNKS:
+            self.counted.clear()
+        counts, ends = [], [0]
+        for text in texts:
+            chunks = CHUNK.findall(SPACE + text.replace(" ", SPACE)) if text else ()
+            counts.append(np.fromiter(map(self.counted.__getitem__, chunks), np.int64, len(chunks)))
+            ends.append(ends[-1] + len(chunks))
+        scan = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+        return np.diff(scan[ends])
+
+
+class Counted(dict):
+    """Counts of chunks, filled in when first asked for."""
+
+    def __init__(self, run: Callable[[str], int]):
+        self.run = run
+
+    def __missing__(self, chunk: str) -> int:
+        self[chunk] = tokens = self.run(chunk)
+        return tokens
 
 
 @lru_cache(maxsize=2)
@@ -181,24 +141,29 @@ def _transducer(pieces: tuple[tuple[str, float], ...]) -> Transducer:
     return Transducer(dict(pieces))
 
 
-def count_tokens(docs: DataFrame, pieces: tuple[tuple[str, float], ...], block: int = BLOCK_SYMBOLS) -> DataFrame:
-    """``doc_id, n_tokens`` for every row of ``docs(doc_id, text)``; a null or
-    empty text has none.  ``pieces`` are the vocabulary's pieces and scores;
-    a task counts about ``block`` characters, or one longer text, at a time."""
+def count_tokens(docs: DataFrame, pieces: tuple[tuple[str, float], ...], block: int = BLOCK_CHARS) -> DataFrame:
+    """``doc_id, n_bytes`` (of the text in UTF-8) and ``n_tokens`` for every
+    row of ``docs(doc_id, text)``; a null or empty text has none.  ``pieces``
+    are the vocabulary's pieces and scores; a task counts about ``block``
+    characters, or one longer text, at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _transducer(pieces)
         for batch in batches:
-            begin, size, texts = 0, 0, []
+            counts, size, texts = [], 0, []
             for text in batch["text"]:
                 texts.append(text.as_py() or "")
                 size += len(texts[-1])
-                if size >= block or begin + len(texts) == len(batch):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].slice(begin, len(texts)), pa.array(counter.count(texts))],
-                        ["doc_id", "n_tokens"])
-                    begin, size, texts = begin + len(texts), 0, []
+                if size >= block:
+                    counts.append(counter.count(texts))
+                    size, texts = 0, []
+            if texts:
+                counts.append(counter.count(texts))
+            tokens = pa.array(np.concatenate(counts) if counts else [], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], tokens],
+                                             ["doc_id", "n_bytes", "n_tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return docs.select("doc_id", "text", size).mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
 
 
 def read_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") -> tuple[tuple[str, float], ...]:
@@ -211,11 +176,7 @@ def read_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes, tokens and whether they exceed the limit, for every document."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    return _with_bytes(docs, read_pieces())
-
-
-def _with_bytes(docs: DataFrame, pieces: tuple[tuple[str, float], ...]) -> DataFrame:
-    """Counts bytes in the same pass, as a join would shuffle for nothing."""
-    return docs
+    """Bytes and tokens of every document, and whether it is too long for a
+    context of ``OVER_LIMIT`` tokens."""
+    counted = count_tokens(spark.read.parquet(f"{root}/documents.parquet"), read_pieces())
+    return counted.withColumn("over_limit", F.col("n_tokens") > OVER_LIMIT)
