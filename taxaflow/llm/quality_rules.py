@@ -139,9 +139,11 @@ def keep_good(docs: DataFrame, max_host_failure: float = MAX_HOST_FAILURE) -> Da
     Texts are measured twice, once for the hosts and once to filter, which
     is cheaper than carrying them through a shuffle."""
     failures = measure(docs.select("source", "text")).select("doc.source", base_failed().alias("failed"))
-    good = measure(docs).filter(~base_failed()).select("doc", "doc.source")
-    return (_with_host_verdict(good, host_verdicts(failures, max_host_failure))
-            .filter(~F.col("host_rejected")).select("doc.*"))
+    judged = measure(docs).select("doc", "doc.source", base_failed().alias("failed"))
+    # Both verdicts are one value: a filter on the measures alone would be
+    # pushed below them, where Spark computes them again for each mention.
+    return (_with_host_verdict(judged, host_verdicts(failures, max_host_failure))
+            .filter(~F.greatest("failed", "host_rejected")).select("doc.*"))
 
 
 def document_verdicts(spark: SparkSession, root: str) -> DataFrame:
