@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxaflow.session import work_dir
+from taxaflow.session import staged, work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\f\r"
@@ -92,8 +92,8 @@ def host_verdicts(failures: DataFrame, max_failure: float = MAX_HOST_FAILURE) ->
     not differ by more than chance, or there is one host only, the prior
     counts as much as an average host.  A null source is a host like others.
     """
-    hosts = failures.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("bad"))
+    hosts = staged(failures.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("bad")), "hosts")
     rate = F.col("bad") / F.col("n")
     prior = hosts.agg(
         F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread"),
