@@ -7,7 +7,7 @@ arrival ``seq``, status 200) unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxaflow import schemas as S
@@ -377,3 +377,25 @@ SELECT accession, role, organism, organism_ontology,
             ELSE 'Submitted to BioSamples' END AS tracking_status
 FROM w LEFT JOIN h ON h.scientific_name = w.organism
 """
+
+
+def sample_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each readable re-submission of a sample changed: attributes added,
+    removed or altered since the version before, by arrival order."""
+    versions = (load(spark, root, TB.SAMPLE_REGISTRY, "accession", "seq", "status", "characteristics")
+                .filter(F.col("status") == 200).dropDuplicates(["accession", "seq"]))
+    before = F.lag("characteristics").over(Window.partitionBy("accession").orderBy("seq"))
+    pairs = (versions.select("accession", "seq", F.col("characteristics").alias("new"), before.alias("old"))
+             .filter(F.col("old").isNotNull()))
+    keys = F.explode(F.array_union(F.map_keys("new"), F.map_keys("old")))
+    rows = (pairs.select("accession", "seq", "new", "old", keys.alias("attribute"))
+            .select("accession", "seq", "attribute",
+                    F.map_contains_key("old", F.col("attribute")).alias("was"),
+                    F.map_contains_key("new", F.col("attribute")).alias("is"),
+                    F.try_element_at("old", F.col("attribute")).alias("old"),
+                    F.try_element_at("new", F.col("attribute")).alias("new")))
+    change = (F.when(~F.col("was"), F.lit("added")).when(~F.col("is"), F.lit("removed"))
+              .when(~F.col("old").eqNullSafe(F.col("new")), F.lit("changed")))
+    return rows.select("accession", "seq", "attribute", change.alias("change"),
+                       F.array_join("old.text", ", ").alias("old_value"),
+                       F.array_join("new.text", ", ").alias("new_value")).filter(F.col("change").isNotNull())

@@ -282,3 +282,26 @@ def test_role_suggestions_meet_holdout_accuracy(spark):
     out = analytics.checklist_role_imputation(spark, os.path.join(data_root(), "sf0.01"))
     assert IM.holdout_accuracy(out) >= 0.9
     assert out.filter(F.col("score").between(0, 1)).count() == out.count()
+
+
+def test_fastq_files_are_listed_once_with_what_belongs_to_them(spark, ref_root):
+    files = {"fastq_ftp": "a;;b", "fastq_bytes": "10;;x", "fastq_md5": "m1;m2"}
+    root = build(spark, ref_root,
+                   biosamples=[sample("S1", 7), sample("S2", 8, status=403)],
+                   read_runs=[run("S1", "R1", "P2", fastq_ftp="other"), run("S1", "R1", "P1", **files),
+                              run("S1", "R1", "P1", **files), run("", "R2", fastq_ftp="c", fastq_bytes="5"),
+                              run("S2", "R3", fastq_ftp="d", fastq_md5="m"), run("S1", "R4")])
+    rows = {tuple(row) for row in archive.fastq_manifest(spark, root).collect()}
+    assert rows == {("R1", 0, "a", 10, None, "S1", 7), ("R1", 2, "b", None, None, "S1", 7),
+                    ("R2", 0, "c", 5, None, "", None), ("R3", 0, "d", None, "m", "S2", None)}
+
+
+def test_attribute_changes_compare_neighbouring_readable_versions(spark, ref_root):
+    unit = [{"text": "1", "unit": "m", "ontologyTerms": None}]
+    root = build(spark, ref_root, biosamples=[
+        sample("S1", seq=1, sex="male", habitat="sea", depth="1"), sample("S1", seq=2, status=403, sex="none"),
+        sample("S1", seq=3, sex=["male", "female"], depth=unit, tolid="x"),
+        sample("S1", seq=3, sex=["male", "female"], depth=unit, tolid="x"), sample("S2", seq=4, sex="male")])
+    rows = {tuple(row) for row in samples.sample_attribute_changes(spark, root).collect()}
+    assert rows == {("S1", 3, "sex", "changed", "male", "male, female"), ("S1", 3, "habitat", "removed", "sea", None),
+                    ("S1", 3, "depth", "changed", "1", "1"), ("S1", 3, "tolid", "added", None, "x")}
