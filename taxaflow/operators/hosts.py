@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaflow import schemas as S
+from taxaflow.operators.skew import lookup_join
 from taxaflow.session import work_dir
 
 
@@ -33,7 +34,7 @@ def symbiont_hosts(samples: DataFrame) -> DataFrame:
     hosts = samples.select(F.col("accession").alias("host_accession"),
                            F.col("taxId").alias("host_tax_id"),
                            F.lit(True).alias("host_found"))
-    joined = symbionts.join(hosts, "host_accession", "left")
+    joined = lookup_join(symbionts, hosts, ["host_accession"], ["accession"])
     error = (F.when(F.col("host_accession").isNull(), F.lit(S.MISSING_SYMBIONT_LINK))
              .when(F.col("host_found").isNull(), F.lit(S.HOST_NOT_FOUND)))
     return joined.select("accession", "host_accession", "host_tax_id",

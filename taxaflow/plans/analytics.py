@@ -14,12 +14,14 @@ from taxaflow.plans.common import load, readable, specimens
 from taxaflow.sources import tables as TB
 
 
-def approx_distinct_samples_per_species(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct accessions per taxon (HyperLogLog++, about 1%
-    relative standard error; small counts are nearly exact)."""
+def approx_distinct_samples_per_species(spark: SparkSession, root: str, log2_registers: int = 14) -> DataFrame:
+    """Estimated distinct accessions per taxon.  The sketch keeps the hashes
+    themselves while they are few, so small counts are nearly exact, and has
+    a relative standard error below 1% beyond."""
     bs = load(spark, root, TB.SAMPLE_REGISTRY, "taxId", "accession").filter(F.col("taxId").isNotNull())
     return (bs.groupBy(F.col("taxId").alias("tax_id"))
-            .agg(F.approx_count_distinct("accession", rsd).cast("double").alias("approx_samples")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("accession", log2_registers)).cast("double")
+                 .alias("approx_samples")))
 
 
 def approx_top_localities(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
@@ -33,8 +35,8 @@ def approx_top_localities(spark: SparkSession, root: str, share: float = 0.01) -
         F.col("first_locality").isNotNull())
     counts = sp.groupBy(F.col("first_locality").alias("locality")).agg(
         F.count(F.lit(1)).alias("approx_specimens"))
-    total = counts.agg(F.sum("approx_specimens")).first()[0] or 0
-    return counts.filter(F.col("approx_specimens") >= F.lit(share * total))
+    total = counts.agg(F.sum("approx_specimens")).scalar()
+    return counts.filter(F.col("approx_specimens") >= F.lit(share) * total)
 
 
 def provenance_components(spark: SparkSession, root: str) -> DataFrame:

@@ -64,17 +64,3 @@ def read_portal_index(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(page).option("multiLine", "true").json(path)
             .select(F.explode("results").alias("hit"))
             .select("hit._source.*"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer splits than slots.
-
-    A small input file can yield fewer splits (row groups) than the cluster
-    has cores, which leaves CPU-heavy per-row parsing on a few tasks.  Only
-    then is the input redistributed round-robin; a large input, which
-    already has many splits, is returned unchanged and never shuffled.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

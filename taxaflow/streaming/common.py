@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,9 +46,17 @@ def _with_epoch(schema: T.StructType) -> T.StructType:
 
 def all_epochs(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Every row written by committed micro-batches."""
+    return read_written(spark, folder, _with_epoch(schema)).drop("epoch")
+
+
+def read_written(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows in ``folder``; none while nothing has been written there.
+    Any other trouble with the folder is an error."""
     try:
-        return spark.read.schema(_with_epoch(schema)).parquet(folder).drop("epoch")
-    except Exception:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -27,6 +27,7 @@ from taxaflow.operators import curation as CU
 from taxaflow.operators import samples as SM
 from taxaflow.session import fresh_dir
 from taxaflow.sources import tables as TB
+from taxaflow.streaming.common import read_written
 
 VERSION_TYPE = T.StructType([
     T.StructField("accession", T.StringType()), T.StructField("seq", T.LongType()),
@@ -38,10 +39,7 @@ RECORD_TYPE = T.StructType([T.StructField("sample_accession", T.StringType()),
 
 def _read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], full)
+    return read_written(spark, folder, full)
 
 
 class RegistryState:
@@ -119,10 +117,7 @@ class UpsertTable:
     def read(self) -> DataFrame:
         full = T.StructType(list(self.schema.fields) + [T.StructField("deleted", T.BooleanType()),
                                                         T.StructField("batch", T.LongType())])
-        try:
-            log = self.spark.read.schema(full).parquet(self.folder)
-        except Exception:
-            return self.spark.createDataFrame([], self.schema)
+        log = read_written(self.spark, self.folder, full)
         others = [c for c in self.schema.fieldNames() if c != self.key]
         latest = (log.groupBy(self.key)
                   .agg(F.max_by(F.struct(*others, "deleted"), F.col("batch")).alias("v")))
