@@ -29,9 +29,8 @@ LONG_LINE = 10
 VARIABLE = "<*>"
 
 
-def lines_of(text: str) -> Column:
-    """The lines of a text with their leaves, in order.  Blank lines and
-    lines of variable tokens only have none."""
+def lines_of(text: Column) -> Column:
+    """The lines of a text with their tokens, in order."""
     return F.transform(F.split(text, "\n", -1), lambda line: F.struct(
         line.alias("line"), _tokens(line).alias("tokens")))
 
@@ -42,6 +41,8 @@ def _tokens(line: Column) -> Column:
 
 
 def _leaves(line: Column) -> Column:
+    """The leaves of a line; blank lines and lines of variable tokens only
+    have none."""
     tokens = line["tokens"]
     n = F.size(tokens)
     whole = F.xxhash64(n, F.lit(-1), tokens)
@@ -54,16 +55,16 @@ def _leaves(line: Column) -> Column:
     return F.when(F.exists(tokens, lambda token: token != VARIABLE), leaves).otherwise(F.slice(leaves, 1, 0))
 
 
-def _with_leaves(docs: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` and ``lines``, an array of (line, leaves)."""
-    return docs.select(*keep, lines_of("text").alias("lines")).select(*keep, F.transform(
+def _with_leaves(docs: DataFrame, text: Column, *keep: str) -> DataFrame:
+    """``keep`` and ``lines``, an array of (line, leaves) for ``text``."""
+    return docs.select(*keep, lines_of(text).alias("lines")).select(*keep, F.transform(
         "lines", lambda line: F.struct(line["line"].alias("line"), _leaves(line).alias("leaves"))).alias("lines"))
 
 
 def recurring_leaves(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``doc_id, dropped``: for each document that repeats templates of an
     earlier one, the leaves whose lines it loses."""
-    leaves = staged(_with_leaves(docs, "doc_id").select(
+    leaves = staged(_with_leaves(docs, F.col("text"), "doc_id").select(
         "doc_id", F.explode(F.array_distinct(F.flatten("lines.leaves"))).alias("leaf")), "leaves")
     recurring = (leaves.groupBy("leaf").agg(F.count("doc_id").alias("n"), F.min("doc_id").alias("first"))
                  .filter(F.col("n") >= min_docs).select("leaf", "first"))
@@ -80,7 +81,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     drops = recurring_leaves(docs, min_docs).select(F.col("doc_id").alias("drop_id"), "dropped")
     rows = (docs.select("doc_id", "text", F.struct("*").alias("doc"))
             .join(drops, F.col("doc_id") == F.col("drop_id"), "left"))
-    changed = _with_leaves(rows, "doc", "dropped", "text").select("doc", F.when(
+    # Texts that lose nothing are not taken apart.
+    affected = F.when(F.col("dropped").isNotNull(), F.col("text"))
+    changed = _with_leaves(rows, affected, "doc", "dropped", "text").select("doc", F.when(
         F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(F.filter(
             "lines", lambda line: ~F.arrays_overlap(line["leaves"], F.col("dropped"))),
             lambda line: line["line"]), "\n")).alias("text"))
