@@ -123,7 +123,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_DOCUMENTS) -> Att
                                              ["doc_id", "label", "features"])
 
     rows = (learning_rows(docs, labels, "quality", most)
-            .mapInArrow(some_passages, "doc_id long, label int, features array<float>").toPandas()
+            .mapInArrow(some_passages, "doc_id long, label int, features array<float>").toArrow().to_pandas()
             .sort_values("doc_id", kind="stable"))
     if not len(rows):
         return None
