@@ -28,7 +28,8 @@ from taxaflow.session import staged
 SEED_WORDS = 4
 MIN_SCORE = 0.5
 TABLE_BITS = 23
-# Words taken along on both sides of the seeds, and between two of them.
+# Words taken along on both sides of the seeds, and between two of them; long
+# items have a multiple of it.
 MARGIN = 100
 COMMON = 20
 WORD = re.compile(r"\w+")
@@ -51,32 +52,59 @@ def seeds_of(hashes: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
-def item_seeds(items: DataFrame) -> DataFrame:
-    """``item_id, seed`` for ``items(item_id, text)``, each seed once."""
+def margin_of(n_words: int, min_score: float) -> int:
+    """Words to take along on both sides of a seed of an item with so many
+    words: ``MARGIN``, doubled until a copy that holds the seed and reaches
+    ``min_score`` lies within them, wherever the seed is.  Added words lower
+    the score, so such a copy has at most 2 - min_score times the item's."""
+    margin = MARGIN
+    while margin < (2 - min_score) * n_words:
+        margin *= 2
+    return margin
+
+
+def item_seeds(items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """``item_id, margin, seed`` for ``items(item_id, text)``, each once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item_id, text in zip(batch["item_id"], batch["text"]):
-                found = np.unique(seeds_of(word_hashes(text.as_py())[1])).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([item_id.as_py()] * len(found), pa.int64()),
-                                                  pa.array(found)], ["item_id", "seed"])
-
-    return items.select("item_id", "text").mapInArrow(run, "item_id long, seed long").distinct()
-
-
-def seed_table(seeds: DataFrame) -> np.ndarray:
-    """One bit for every value of a seed's last ``TABLE_BITS`` bits: a
-    megabyte, however many items there are."""
-    slots = seeds.select(F.col("seed").bitwiseAND((1 << TABLE_BITS) - 1).cast("int").alias("slot")).distinct()
-    bits = np.zeros(1 << TABLE_BITS, bool)
-    bits[slots.toPandas()["slot"].to_numpy()] = True
-    return np.packbits(bits)
-
-
-def passages(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """``doc_id, begin, words, seeds``: the stretches of ``docs(doc_id, text)``
-    around n-grams that may be seeds, as space-joined words."""
-    schema = pa.schema([("doc_id", pa.int64()), ("begin", pa.int64()), ("words", pa.string()),
-                        ("seeds", pa.list_(pa.int64()))])
+                hashes = word_hashes(text.as_py())[1]
+                found = np.unique(seeds_of(hashes)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([item_id.as_py()] * len(found), pa.int64()),
+                    pa.array([margin_of(len(hashes), min_score)] * len(found), pa.int64()),
+                    pa.array(found)], ["item_id", "margin", "seed"])
+
+    return items.select("item_id", "text").mapInArrow(run, "item_id long, margin long, seed long").distinct()
+
+
+def seed_tables(seeds: DataFrame) -> dict[int, np.ndarray]:
+    """For each margin, one bit for every value of a seed's last
+    ``TABLE_BITS`` bits: a megabyte, however many items there are."""
+    slots = seeds.select("margin", F.col("seed").bitwiseAND((1 << TABLE_BITS) - 1).cast("int").alias("slot")).distinct()
+    tables = {}
+    for margin, rows in slots.toPandas().groupby("margin"):
+        bits = np.zeros(1 << TABLE_BITS, bool)
+        bits[rows["slot"].to_numpy()] = True
+        tables[int(margin)] = np.packbits(bits)
+    return tables
+
+
+def passages(docs: DataFrame, tables: dict[int, np.ndarray]) -> DataFrame:
+    """``doc_id, margin, begin, words, seeds``: the stretches of
+    ``docs(doc_id, text)`` around n-grams that may be seeds of items with that
+    margin, as space-joined words."""
+    schema = pa.schema([("doc_id", pa.int64()), ("margin", pa.int64()), ("begin", pa.int64()),
+                        ("words", pa.string()), ("seeds", pa.list_(pa.int64()))])
+
+    def around(hits: np.ndarray, margin: int) -> Iterator[tuple[int, int, np.ndarray]]:
+        cuts = np.flatnonzero(np.diff(hits) > margin) + 1
+        for group in np.split(hits, cuts) if len(hits) else ():
+            # A long row of hits becomes passages that overlap.
+            for first in range(int(group[0]), int(group[-1]) + 1, 4 * margin):
+                some = group[(group >= first) & (group < first + 4 * margin)]
+                if len(some):
+                    yield max(0, int(some[0]) - margin), int(some[-1]) + SEED_WORDS + margin, some
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,22 +113,16 @@ def passages(docs: DataFrame, table: np.ndarray) -> DataFrame:
                 words, hashes = word_hashes(text.as_py())
                 seeds = seeds_of(hashes)
                 slot = seeds & np.uint64((1 << TABLE_BITS) - 1)
-                hits = np.flatnonzero(table[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1)
-                cuts = np.flatnonzero(np.diff(hits) > MARGIN) + 1
-                for group in np.split(hits, cuts) if len(hits) else ():
-                    # A long row of hits becomes passages that overlap.
-                    for first in range(int(group[0]), int(group[-1]) + 1, 4 * MARGIN):
-                        some = group[(group >= first) & (group < first + 4 * MARGIN)]
-                        if len(some):
-                            begin = max(0, int(some[0]) - MARGIN)
-                            end = int(some[-1]) + SEED_WORDS + MARGIN
-                            rows.append((doc_id, begin, " ".join(words[begin:end]),
-                                         np.unique(seeds[some]).view(np.int64)))
-            columns = zip(*rows) if rows else [[]] * 4
+                for margin, table in tables.items():
+                    hits = np.flatnonzero(
+                        table[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1)
+                    rows += [(doc_id, margin, begin, " ".join(words[begin:end]), np.unique(seeds[some]).view(np.int64))
+                             for begin, end, some in around(hits, margin)]
+            columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, begin long, words string, seeds array<long>")
+        run, "doc_id long, margin long, begin long, words string, seeds array<long>")
 
 
 def alignment_scores(texts: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
@@ -126,6 +148,21 @@ def alignment_scores(texts: list[np.ndarray], items: list[np.ndarray]) -> np.nda
     return best
 
 
+def _of_like_size(texts: list[np.ndarray], items: list[np.ndarray], cells: int = 1 << 24) -> Iterator[list[int]]:
+    """The numbers of all pairs in groups to align at once.  Short pairs are
+    padded to the longest of their group, so a group has at most ``cells``
+    cells, or one pair."""
+    group, rows, columns = [], 0, 0
+    for i in sorted(range(len(items)), key=lambda i: len(items[i]) * len(texts[i])):
+        rows, columns = max(rows, len(items[i])), max(columns, len(texts[i]))
+        if group and (len(group) + 1) * rows * columns > cells:
+            yield group
+            group, rows, columns = [], len(items[i]), len(texts[i])
+        group.append(i)
+    if group:
+        yield group
+
+
 def _aligned(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), at_once):
@@ -133,9 +170,12 @@ def _aligned(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[
             texts = [np.array([xxhash.xxh3_64_intdigest(w) for w in t.split()], np.uint64).view(np.int64)
                      for t in part["words"].to_pylist()]
             items = [word_hashes(t)[1].view(np.int64) for t in part["item"].to_pylist()]
-            scores = alignment_scores(texts, items) / np.maximum([len(i) for i in items], 1)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["item_id"], part["begin"], pa.array(scores)],
-                                             ["doc_id", "item_id", "begin", "score"])
+            scores = np.zeros(len(part))
+            for group in _of_like_size(texts, items):
+                scores[group] = alignment_scores([texts[i] for i in group], [items[i] for i in group])
+            scores /= np.maximum([len(i) for i in items], 1)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["item_id"], pa.array(scores)],
+                                             ["doc_id", "item_id", "score"])
 
 
 def contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -146,20 +186,21 @@ def contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE
     are rows without an id.  Items that repeat an item_id count as one item
     with several texts."""
     items = items.select("item_id", "text").filter(F.col("item_id").isNotNull()).distinct()
-    seeds = staged(item_seeds(items), "seeds")
-    found = staged(passages(docs, seed_table(seeds)).filter(F.col("doc_id").isNotNull()), "passages")
-    hits = found.select("doc_id", "begin", F.explode("seeds").alias("seed"))
-    counted = seeds.join(hits.groupBy("seed").agg(F.count(F.lit(1)).alias("n")), "seed")
+    seeds = staged(item_seeds(items, min_score), "seeds")
+    found = staged(passages(docs, seed_tables(seeds)).filter(F.col("doc_id").isNotNull()), "passages")
+    passage = ["doc_id", "margin", "begin"]
+    hits = found.select(*passage, F.explode("seeds").alias("seed"))
+    counted = seeds.join(hits.groupBy("margin", "seed").agg(F.count(F.lit(1)).alias("n")), ["margin", "seed"])
     usual = counted.groupBy("item_id").agg(F.percentile_approx("n", 0.5).alias("usual"))
     rare = (counted.join(usual, "item_id").filter(F.col("n") <= COMMON * F.col("usual"))
-            .groupBy("seed").agg(F.collect_set("item_id").alias("items")))
-    pairs = (lookup_join(hits, rare, ["seed"], ["doc_id", "begin"], "inner")
-             .select("doc_id", "begin", F.explode("items").alias("item_id")).distinct()
-             .join(found.select("doc_id", "begin", "words"), ["doc_id", "begin"]))
+            .groupBy("margin", "seed").agg(F.collect_set("item_id").alias("items")))
+    pairs = (lookup_join(hits, rare, ["margin", "seed"], ["doc_id", "begin"], "inner")
+             .select(*passage, F.explode("items").alias("item_id")).distinct()
+             .join(found.select(*passage, "words"), passage))
     texts = items.groupBy("item_id").agg(F.collect_set("text").alias("texts"))
     return (lookup_join(pairs, texts, ["item_id"], ["doc_id"], "inner")
-            .select("doc_id", "item_id", "begin", "words", F.explode("texts").alias("item"))
-            .mapInArrow(_aligned, "doc_id long, item_id long, begin long, score double")
+            .select("doc_id", "item_id", "words", F.explode("texts").alias("item"))
+            .mapInArrow(_aligned, "doc_id long, item_id long, score double")
             .filter(F.col("score") >= min_score)
             .groupBy("doc_id", "item_id").agg(F.max("score").alias("score")))
 

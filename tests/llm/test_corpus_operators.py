@@ -171,6 +171,18 @@ def test_benchmark_items_are_found_when_edited(spark, docs, none):
     assert decontamination.contaminated(none, benchmark).count() == 0
 
 
+def test_long_benchmark_items_are_found_whole(spark):
+    rng = random.Random(9)
+    item = [f"w{rng.randrange(5000)}" for _ in range(3000)]
+    edited = [word for i, word in enumerate(item) if i % 9]
+    rows = [(1, " ".join(["before"] * 700 + item)), (2, " ".join(edited)), (3, " ".join(item[:1000]))]
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(item[40:70]))], "item_id long, text string")
+    leaks = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    scores = {(row.doc_id, row.item_id): row.score for row in leaks}
+    assert set(scores) == {(1, 0), (2, 0), (1, 1), (2, 1), (3, 1)}
+    assert scores[1, 0] == scores[1, 1] == scores[3, 1] == 1
+
+
 def test_alignment_matches_the_plain_recurrence():
     rng = np.random.default_rng(1)
     texts = [rng.integers(0, 4, rng.integers(1, 20)) for _ in range(40)]
