@@ -3,12 +3,13 @@
 Word n-grams of the items are the seeds.  A bit table of fixed size, made
 from them, tells most other n-grams of a document apart at once; what is left
 is grouped into passages, and a join on the seeds names the items each
-passage may stem from.  Of an item's seeds only the rarer ones count: those
-that the corpus has far more often than is usual for the item say little.
+passage may stem from.  Every seed counts, however often the corpus has it:
+a frequent one may come from many copies of one leaking document.
 
 Each pair of passage and item is then aligned (Smith-Waterman, on words), so
 that copies with changed, added or missing words are found too.  The score
-is the alignment's share of what the whole item would reach.
+is the alignment's share of what the whole item would reach.  Pairs that have
+too few words in common to reach the least score are not aligned.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ TABLE_BITS = 23
 # Words taken along on both sides of the seeds, and between two of them; long
 # items have a multiple of it.
 MARGIN = 100
-COMMON = 20
 WORD = re.compile(r"\w+")
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
@@ -163,8 +163,17 @@ def _of_like_size(texts: list[np.ndarray], items: list[np.ndarray], cells: int =
         yield group
 
 
-def _aligned(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[pa.RecordBatch]:
+def _may_reach(min_score: float, passage: str, item: str) -> bool:
+    """Whether enough of the item's words occur in the passage: an alignment
+    scores at most one for each."""
+    known, words = set(passage.split()), WORD.findall(item.lower())
+    return sum(word in known for word in words) >= min_score * len(words)
+
+
+def _aligned(batches: Iterator[pa.RecordBatch], min_score: float, at_once: int = 256) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(pa.array([_may_reach(min_score, words.as_py(), item.as_py() or "")
+                                       for words, item in zip(batch["words"], batch["item"])], pa.bool_()))
         for start in range(0, len(batch), at_once):
             part = batch.slice(start, at_once)
             texts = [np.array([xxhash.xxh3_64_intdigest(w) for w in t.split()], np.uint64).view(np.int64)
@@ -190,17 +199,14 @@ def contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE
     found = staged(passages(docs, seed_tables(seeds)).filter(F.col("doc_id").isNotNull()), "passages")
     passage = ["doc_id", "margin", "begin"]
     hits = found.select(*passage, F.explode("seeds").alias("seed"))
-    counted = seeds.join(hits.groupBy("margin", "seed").agg(F.count(F.lit(1)).alias("n")), ["margin", "seed"])
-    usual = counted.groupBy("item_id").agg(F.percentile_approx("n", 0.5).alias("usual"))
-    rare = (counted.join(usual, "item_id").filter(F.col("n") <= COMMON * F.col("usual"))
-            .groupBy("margin", "seed").agg(F.collect_set("item_id").alias("items")))
-    pairs = (lookup_join(hits, rare, ["margin", "seed"], ["doc_id", "begin"], "inner")
+    sources = seeds.groupBy("margin", "seed").agg(F.collect_set("item_id").alias("items"))
+    pairs = (lookup_join(hits, sources, ["margin", "seed"], ["doc_id", "begin"], "inner")
              .select(*passage, F.explode("items").alias("item_id")).distinct()
              .join(found.select(*passage, "words"), passage))
     texts = items.groupBy("item_id").agg(F.collect_set("text").alias("texts"))
     return (lookup_join(pairs, texts, ["item_id"], ["doc_id"], "inner")
             .select("doc_id", "item_id", "words", F.explode("texts").alias("item"))
-            .mapInArrow(_aligned, "doc_id long, item_id long, score double")
+            .mapInArrow(lambda batches: _aligned(batches, min_score), "doc_id long, item_id long, score double")
             .filter(F.col("score") >= min_score)
             .groupBy("doc_id", "item_id").agg(F.max("score").alias("score")))
 

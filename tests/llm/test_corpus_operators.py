@@ -183,6 +183,15 @@ def test_long_benchmark_items_are_found_whole(spark):
     assert scores[1, 0] == scores[1, 1] == scores[3, 1] == 1
 
 
+def test_many_copies_of_a_leaking_document_are_all_found(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = " ".join("other" if i % 6 == 5 else word for i, word in enumerate(item))
+    rows = [(0, " ".join(item)), *((i, f"copy {edited}") for i in range(1, 101))]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    leaks = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {row.doc_id for row in leaks.collect()} == set(range(101))
+
+
 def test_alignment_matches_the_plain_recurrence():
     rng = np.random.default_rng(1)
     texts = [rng.integers(0, 4, rng.integers(1, 20)) for _ in range(40)]
