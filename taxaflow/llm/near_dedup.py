@@ -171,11 +171,18 @@ def _hex(bits: str) -> Column:
 
 
 def keep_one_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with
-    the smallest doc_id."""
-    found = near_duplicates(docs, shingle, radius)
-    kept = found.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row of each near-duplicate group: the one with the
+    smallest doc_id.
+
+    Groups go by the texts alone.  Rows without a doc_id count like others,
+    and come last in their group; rows that repeat a doc_id stay when their
+    texts are unlike."""
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")), shingle, radius)
+    order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("row").alias("row"))
+    kept = (found.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", order.alias("order")), "row")
+            .groupBy("component_id").agg(F.min("order")["row"].alias("row")))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -96,6 +96,13 @@ def test_near_duplicates_match_brute_force(docs, texts, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_rows_with_null_and_repeated_ids_are_kept_by_their_texts(spark):
+    one, two, three, four = (prose(random.Random(i), 80) for i in range(20, 24))
+    rows = [(None, one), (None, two), (7, two), (5, three), (5, four), (6, four), (None, one)]
+    kept = near_dedup.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, one), (7, two), (5, three), (5, four)], key=str)
+
+
 def test_every_pair_within_the_radius_shares_a_bucket():
     rng = random.Random(3)
     masks = near_dedup.covering_masks(4)
