@@ -37,8 +37,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, ids`` of every document that is left."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks()).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
+    """``doc_id, n_tokens, ids`` of every document that is left; the ids are
+    decoded again, and fail the run unless they give the text back."""
+    return byte_bpe.encode(docs, byte_bpe.read_ranks(), check=True).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -18,7 +18,7 @@ import hashlib
 import heapq
 import os
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import count
@@ -170,6 +170,23 @@ def _encoded(batches: Iterator[pa.RecordBatch], merges: Merges,
         yield from finish()
 
 
+def _decodable(batches: Iterator[pa.RecordBatch], merges: Merges,
+               block_bytes: int) -> Iterator[tuple[int, np.ndarray]]:
+    """``_encoded``, with all ids decoded again; an error if they do not give
+    the text back."""
+    expected: deque[bytes] = deque()
+
+    def noted() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            expected.extend(hashlib.sha256((text.as_py() or "").encode()).digest() for text in batch["text"])
+            yield batch
+
+    for doc_id, ids in _encoded(noted(), merges, block_bytes):
+        if hashlib.sha256(merges.decode(ids.tolist())).digest() != expected.popleft():
+            raise ValueError(f"the ids of document {doc_id} do not decode to its text")
+        yield doc_id, ids
+
+
 def _tables(rows: Iterator[tuple], schema: pa.Schema, at_once: int = 500) -> Iterator[pa.RecordBatch]:
     """Rows as record batches of a bounded number of rows."""
     chunk: list[tuple] = []
@@ -182,14 +199,15 @@ def _tables(rows: Iterator[tuple], schema: pa.Schema, at_once: int = 500) -> Ite
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*chunk), schema.types)], schema=schema)
 
 
-def encode(docs: DataFrame, ranks: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, block_bytes: int = BLOCK_BYTES, check: bool = False) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs(doc_id, text)``; a null or empty
     text has no ids.  A task holds the distinct words and word numbers of
-    about ``block_bytes`` of text, or of one longer text, at a time."""
+    about ``block_bytes`` of text, or of one longer text, at a time.  With
+    ``check``, ids that do not decode to their text are an error."""
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _tables(_encoded(batches, _merges(ranks), block_bytes), schema)
+        return _tables((_decodable if check else _encoded)(batches, _merges(ranks), block_bytes), schema)
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 

@@ -12,6 +12,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from taxaflow.llm import (archives, byte_bpe, decontamination, language_model, line_templates, near_dedup,
                           quality_model, quality_rules, token_counts, toxicity)
 
@@ -151,6 +152,18 @@ def test_byte_bpe_matches_the_library_and_decodes(docs, texts, none):
     assert byte_bpe.encode(none, ranks).count() == 0
 
 
+def test_the_pipeline_fails_on_ids_that_do_not_decode(spark, monkeypatch):
+    # A made-up rank file in which "z" wrongly has the id of "q".
+    tokens = {bytes([b]): b for b in range(256)} | {b"th": 256, b"z": ord("q")}
+    ranks = b"\n".join(base64.b64encode(token) + b" %d" % rank for token, rank in tokens.items())
+    monkeypatch.setattr(byte_bpe, "read_ranks", lambda: ranks)
+    docs = spark.createDataFrame([(1, "the path"), (2, None), (3, "quiz")], "doc_id long, text string")
+    found = corpus_pipeline.encode_texts(spark, docs.filter("doc_id < 3"), "").collect()
+    assert {row.doc_id: row.n_tokens for row in found} == {1: 6, 2: 0}
+    with pytest.raises(Exception, match="document 3 do not decode"):
+        corpus_pipeline.encode_texts(spark, docs, "").collect()
+
+
 def test_recurring_lines_stay_in_one_document_only(spark, docs, none):
     long = "The shop opens at {} and closes late on every day of the week but Sunday"
     rows = [(i, f"Own words of text {'abcde'[i]} here\n{long.format(t)}\n\nPage {i} of 9")
