@@ -11,6 +11,7 @@ JOBS = {
     "rollup": lambda s, a: jobs.sample_rollup(s, a.input, a.output, a.format),
     "rollup-files": lambda s, a: jobs.sample_rollup_from_files(s, a.input, a.lookups, a.output, a.format),
     "harvest": lambda s, a: jobs.study_harvest_files(s, a.input, a.output, a.study),
+    "portals": lambda s, a: jobs.portal_rollups(s, a.input, a.output, a.format),
     "annotations": lambda s, a: jobs.annotation_files(s, a.input, a.output, a.format),
     "links": lambda s, a: jobs.analysis_links(s, a.input, a.output, a.last_only),
     "search-index": lambda s, a: jobs.search_index_files(s, a.input, a.output, a.index),

@@ -42,3 +42,13 @@ def gene_summary(lines: DataFrame) -> DataFrame:
                  F.min("gene_name").alias("gene_name"),
                  F.max(F.col("gene_id").isNotNull()).alias("has_gene"))
             .filter("has_gene").drop("has_gene"))
+
+
+def genes_by_assembly(lines: DataFrame) -> DataFrame:
+    """``accession, n_genes, n_coding_genes`` of every assembly with lines: its
+    distinct genes, and those that some line calls protein coding."""
+    genes = widen(lines, ("gene_id", "gene_biotype")).groupBy("accession", "gene_id").agg(
+        F.max(F.col("gene_biotype").eqNullSafe("protein_coding")).alias("coding"))
+    return genes.groupBy("accession").agg(
+        F.count("gene_id").alias("n_genes"),
+        F.count(F.when(F.col("coding"), F.col("gene_id"))).alias("n_coding_genes"))

@@ -145,5 +145,6 @@ def placed_members(samples: DataFrame, max_lookups: int = S.MAX_HOST_LOOKUPS) ->
     keys = member_keys(samples, max_lookups).filter(F.col("key_tax_id").isNotNull())
     species = (samples.filter((F.col("role") == S.SPECIMEN) & F.col("taxId").isNotNull())
                .select(F.col("taxId").alias("key_tax_id")).distinct())
-    return (keys.join(species, "key_tax_id", "left_semi")
+    # One species may have a large share of all members.
+    return (lookup_join(keys, species, ["key_tax_id"], ["accession"], "left_semi")
             .select("accession", "role", F.col("key_tax_id").alias("tax_id")))

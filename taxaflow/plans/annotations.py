@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from taxaflow import schemas as S
 from taxaflow.functions import gtf as G
 from taxaflow.operators import annotations as AN
-from taxaflow.plans.common import load
+from taxaflow.operators import curation as CU
+from taxaflow.plans.common import SQL_CURRENT, load, readable, sql_fold
 from taxaflow.sources import tables as TB
 
 
@@ -26,6 +27,46 @@ def annotation_gene_summary(spark: SparkSession, root: str) -> DataFrame:
     return AN.gene_summary(_lines(spark, root))
 
 
+def annotated_assembly_species(spark: SparkSession, root: str) -> DataFrame:
+    """Per annotated assembly: its genes, the sample and taxon it was made
+    from, and whether the curated document of that organism lists an
+    annotation already.  Assemblies without a known sample stay."""
+    genes = AN.genes_by_assembly(_lines(spark, root))
+    made_from = (load(spark, root, TB.ASSEMBLIES, "accession", "sample_accession").filter("sample_accession != ''")
+                 .groupBy("accession").agg(F.min("sample_accession").alias("sample_accession")))
+    samples = readable(spark, root, "taxId", "organism").select(
+        F.col("accession").alias("sample_accession"), F.col("taxId").alias("tax_id"), "organism")
+    shown = CU.annotated_organisms(load(spark, root, TB.PORTAL_OVERRIDES)).withColumn("shown", F.lit(True))
+    return (genes.join(made_from, "accession", "left").join(samples, "sample_accession", "left")
+            .join(shown, "organism", "left")
+            .select("accession", "n_genes", "n_coding_genes", "sample_accession", "tax_id", "organism",
+                    F.coalesce("shown", F.lit(False)).alias("shown_as_annotated")))
+
+
+ANNOTATED_ASSEMBLY_SPECIES_SQL = f"""
+WITH {SQL_CURRENT},
+items AS (SELECT accession, line, generate_subscripts(parts, 1) AS place,
+                 regexp_extract_all(unnest(parts), '[^ \t\n\x0b\f\r]+') AS t
+          FROM (SELECT accession, row_number() OVER () AS line, string_split(info, ';') AS parts FROM annotation_lines)),
+pairs AS (SELECT accession, line, t[1] AS k, arg_max(replace(t[2], '"', ''), place) AS v FROM items
+          WHERE len(t) = 2 GROUP BY ALL),
+wide AS (SELECT accession, line, max(v) FILTER (k = 'gene_id') AS gene, max(v) FILTER (k = 'gene_biotype') AS biotype
+         FROM pairs GROUP BY ALL),
+genes AS (SELECT accession, count(DISTINCT gene) AS n_genes,
+                 count(DISTINCT gene) FILTER (biotype = 'protein_coding') AS n_coding_genes FROM wide GROUP BY 1),
+made AS (SELECT accession, min(sample_accession) AS sample_accession FROM genome_assemblies
+         WHERE sample_accession <> '' GROUP BY 1),
+org AS (SELECT accession AS sample_accession, taxId AS tax_id,
+               CASE WHEN characteristics['organism'] IS NOT NULL THEN {{organism}} END AS organism FROM s),
+shown AS (SELECT organism FROM portal_overrides WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
+          AND json_type(doc, '$.annotation') = 'ARRAY' AND json_array_length(doc, '$.annotation') > 0)
+SELECT a.accession, coalesce(n_genes, 0) AS n_genes, coalesce(n_coding_genes, 0) AS n_coding_genes,
+       made.sample_accession, tax_id, organism, organism IS NOT NULL AND organism IN (SELECT organism FROM shown) AS shown_as_annotated
+FROM (SELECT DISTINCT accession FROM annotation_lines) a LEFT JOIN genes USING (accession)
+LEFT JOIN made USING (accession) LEFT JOIN org ON org.sample_accession = made.sample_accession
+""".replace("{organism}", sql_fold("organism"))
+
+
 def annotation_biotype_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct genes of each biotype per assembly."""
     genes = AN.gene_summary(_lines(spark, root))

@@ -226,7 +226,7 @@ def common_name_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Common name of every organism name used by a readable sample."""
     names = (readable(spark, root, "organism").select("organism")
              .filter(F.col("organism").isNotNull() & (F.col("organism") != "")).distinct())
-    return CU.with_common_name(names, load(spark, root, TB.COMMON_NAMES))
+    return CU.with_common_name(names, load(spark, root, TB.COMMON_NAMES), spread_by="organism")
 
 
 COMMON_NAME_RESOLUTION_SQL = f"""

@@ -247,10 +247,16 @@ def curated_fields(doc: Column) -> dict[str, Column]:
 
 
 def species_curation(spark: SparkSession, root: str, sp: DataFrame) -> DataFrame:
-    """Per species: representative organism, base common name and curated
-    fields from the organism's readable portal document."""
-    rep = SM.representative(sp, "organism")
-    named = CU.with_common_name(rep, load(spark, root, TB.COMMON_NAMES), out_col="base_common_name")
+    """Curated fields of the species of specimen rows; see :func:`curate`."""
+    return curate(spark, root, SM.representative(sp, "organism"))
+
+
+def curate(spark: SparkSession, root: str, species: DataFrame) -> DataFrame:
+    """For ``species(tax_id, organism)``, organism being that of the
+    representative specimen: base common name and curated fields from the
+    organism's readable portal document."""
+    named = CU.with_common_name(species, load(spark, root, TB.COMMON_NAMES), out_col="base_common_name",
+                                spread_by="tax_id")
     docs = CU.readable_overrides(load(spark, root, TB.PORTAL_OVERRIDES))
     joined = named.join(docs, "organism", "left")
     fields = curated_fields(F.col("doc"))
@@ -268,6 +274,17 @@ def curated_overlay(spark: SparkSession, root: str) -> DataFrame:
                       "nbnatlas", "n_genome_notes", "goat_info", "annotated")
 
 
+def structured_curated_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Curated annotations, genome notes and genome size of each species with
+    a lineage, as typed fields."""
+    sp = specimens(spark, root, "organism")
+    species = SM.representative(sp, "organism")
+    lineages = TX.parse_taxon_documents(load(spark, root, TB.TAXON_XML)).filter("has_lineage").select("tax_id")
+    docs = CU.readable_overrides(load(spark, root, TB.PORTAL_OVERRIDES))
+    return (species.join(lineages, "tax_id", "left_semi").join(docs, "organism", "left")
+            .select("tax_id", "organism", *[c.alias(name) for name, c in CU.structured_fields(F.col("doc")).items()]))
+
+
 def _lineages(spark, root, sp: DataFrame) -> DataFrame:
     ids = sp.select(F.col("taxId").alias("tax_id")).distinct()
     return TX.species_lineages(load(spark, root, TB.TAXON_XML), ids)
@@ -397,7 +414,8 @@ def phylogenetic_error_table(spark: SparkSession, root: str) -> DataFrame:
     rep = SM.representative(sp, "organism")
     docs = TX.parse_taxon_documents(load(spark, root, TB.TAXON_XML)).filter("has_lineage").select("tax_id")
     missing = rep.join(docs, "tax_id", "left_anti")
-    named = CU.with_common_name(missing, load(spark, root, TB.COMMON_NAMES), first_rank_only=True)
+    named = CU.with_common_name(missing, load(spark, root, TB.COMMON_NAMES), first_rank_only=True,
+                                spread_by="tax_id")
     return named.select(F.col("tax_id").cast("string").alias("tax_id"),
                         F.col("organism").alias("scientific_name"), "common_name")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxaflow import schemas
 
@@ -46,6 +47,14 @@ def read_samples_jsonl(spark: SparkSession, path: str) -> DataFrame:
             .option("mode", "FAILFAST").json(path))
 
 
+def read_study_files(spark: SparkSession, path: str) -> DataFrame:
+    """The sample records of all harvest files below ``path``, with the
+    ``portal`` and ``study_id`` of their folders."""
+    folders = [T.StructField(name, T.StringType()) for name in ("portal", "study_id")]
+    return (spark.read.schema(T.StructType([*schemas.SAMPLE_RECORD_TYPE.fields, *folders]))
+            .option("mode", "FAILFAST").json(path))
+
+
 def read_annotation_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Annotation line files matching a glob, JSON Lines with a declared schema."""
     return (spark.read.schema(schemas.ANNOTATION_LINE_TYPE)
@@ -57,8 +66,6 @@ def read_portal_index(spark: SparkSession, path: str) -> DataFrame:
 
     Each page is unwrapped into one row per species document.
     """
-    from pyspark.sql import types as T
-
     page = T.StructType([T.StructField("results", T.ArrayType(T.StructType([
         T.StructField("_source", schemas.PORTAL_SPECIES_TYPE)])))])
     return (spark.read.schema(page).option("multiLine", "true").json(path)
