@@ -14,10 +14,17 @@ recomputed and merged into the output table, which is an upsert log:
 each batch writes upserts and deletes for the keys it touched, and the
 table is the latest entry per key whose operation is not a delete.  A
 commit marker per batch lets a restarted run skip batches already done.
+
+Every few batches each log gets a snapshot, which holds only the current
+entry of each key.  A batch reads the last snapshot and the changes since, so
+its cost follows the size of the tables and not the length of their history.
+Batches carry ascending numbers.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,49 +44,79 @@ RECORD_TYPE = T.StructType([T.StructField("sample_accession", T.StringType()),
                             T.StructField("kind", T.StringType())])
 
 
-def _read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    return read_written(spark, folder, full)
+COMPACT_EVERY = 10
+
+
+class ChangeLog:
+    """Changes by batch in ``folder``, and snapshots of their outcome."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self.schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+
+    def write(self, batch_id: int, changes: DataFrame) -> DataFrame:
+        """Replaces the changes of a batch; returns them as written."""
+        path = f"{self.folder}/batch={batch_id}"
+        changes.select(*self.schema.names[:-1]).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The last snapshot and all later changes, with their ``batch``, as of
+        batch ``up_to`` (default: the last one)."""
+        changes = read_written(self.spark, self.folder, self.schema)
+        finished = read_written(self.spark, f"{self.folder}/_finished", T.StructType([self.schema["batch"]]))
+        if up_to is not None:
+            changes, finished = (df.filter(F.col("batch") <= up_to) for df in (changes, finished))
+        last = finished.agg(F.max("batch")).first()[0]
+        if last is None:
+            return changes
+        snapshot = self.spark.read.schema(self.schema).parquet(f"{self.folder}/_snapshots/{last}")
+        return changes.filter(F.col("batch") > last).unionByName(snapshot)
+
+    def compact(self, batch_id: int, current: DataFrame) -> None:
+        """Makes ``current`` the outcome of all batches up to this one.  It
+        counts once it is written in full."""
+        rows = current.withColumn("batch", F.lit(batch_id).cast("long"))
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.folder}/_snapshots/{batch_id}")
+        self.spark.range(1).write.mode("overwrite").parquet(f"{self.folder}/_finished/batch={batch_id}")
 
 
 class RegistryState:
-    """Append-only state of sample versions and record presence."""
+    """Logs of sample versions and of which samples have records."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
+        self.versions = ChangeLog(spark, f"{self.folder}/versions", VERSION_TYPE)
+        self.records = ChangeLog(spark, f"{self.folder}/records", RECORD_TYPE)
 
     def committed(self, batch_id: int) -> bool:
-        try:
-            return bool(self.spark.read.text(f"{self.folder}/_commits/batch={batch_id}").limit(1).count())
-        except Exception:
-            return False
+        marker = T.StructType([T.StructField("id", T.LongType())])
+        return not read_written(self.spark, f"{self.folder}/_commits/batch={batch_id}", marker).isEmpty()
 
     def commit(self, batch_id: int) -> None:
-        (self.spark.createDataFrame([(str(batch_id),)], "value string").write.mode("overwrite")
-         .text(f"{self.folder}/_commits/batch={batch_id}"))
+        self.spark.range(1).write.mode("overwrite").parquet(f"{self.folder}/_commits/batch={batch_id}")
 
     def add(self, batch_id: int, biosamples: DataFrame, runs: DataFrame, assemblies: DataFrame) -> DataFrame:
         """Store a batch; return the accessions it touches."""
-        versions = SM.current_samples(biosamples, ["role", "taxId", "organism"], readable_only=False)
-        versions.select(*VERSION_TYPE.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.folder}/versions/batch={batch_id}")
-        recs = (runs.select("sample_accession", F.lit("run").alias("kind"))
-                .unionByName(assemblies.select("sample_accession", F.lit("assembly").alias("kind")))
-                .filter(F.col("sample_accession") != "").distinct())
-        recs.write.mode("overwrite").parquet(f"{self.folder}/records/batch={batch_id}")
-        batch_versions = self.spark.read.parquet(f"{self.folder}/versions/batch={batch_id}")
-        batch_records = self.spark.read.parquet(f"{self.folder}/records/batch={batch_id}")
-        return (batch_versions.select("accession")
-                .unionByName(batch_records.select(F.col("sample_accession").alias("accession")))
+        versions = self.versions.write(
+            batch_id, SM.current_samples(biosamples, ["role", "taxId", "organism"], readable_only=False))
+        records = self.records.write(batch_id, (
+            runs.select("sample_accession", F.lit("run").alias("kind"))
+            .unionByName(assemblies.select("sample_accession", F.lit("assembly").alias("kind")))
+            .filter(F.col("sample_accession") != "").distinct()))
+        return (versions.select("accession")
+                .unionByName(records.select(F.col("sample_accession").alias("accession")))
                 .distinct())
 
+    def compact(self, batch_id: int) -> None:
+        self.versions.compact(batch_id, self.samples(up_to=batch_id))
+        self.records.compact(batch_id, self.records.read(batch_id).select("sample_accession", "kind").distinct())
+
     def samples(self, up_to: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """Current version of every accession (all statuses), or only of the
         accessions in ``only`` (which are selected before the reduction, so
         only their versions are shuffled)."""
-        log = _read_log(self.spark, f"{self.folder}/versions", VERSION_TYPE)
-        if up_to is not None:
-            log = log.filter(F.col("batch") <= up_to)
+        log = self.versions.read(up_to)
         if only is not None:
             log = log.join(only.select("accession"), "accession", "left_semi")
         carried = [c for c in VERSION_TYPE.fieldNames() if c != "accession"]
@@ -89,9 +126,7 @@ class RegistryState:
     def record_flags(self, up_to: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """``accession, has_runs, has_assemblies`` for samples with records
         (optionally only for the accessions in ``only``)."""
-        log = _read_log(self.spark, f"{self.folder}/records", RECORD_TYPE)
-        if up_to is not None:
-            log = log.filter(F.col("batch") <= up_to)
+        log = self.records.read(up_to)
         if only is not None:
             log = log.join(only.select(F.col("accession").alias("sample_accession")), "sample_accession",
                            "left_semi")
@@ -104,22 +139,20 @@ class UpsertTable:
     """A keyed table stored as a log of per-batch upserts and deletes."""
 
     def __init__(self, spark: SparkSession, folder: str, key: str, schema: T.StructType):
-        self.spark, self.folder, self.key, self.schema = spark, folder.rstrip("/"), key, schema
+        self.key, self.schema = key, schema
+        self.log = ChangeLog(spark, folder, T.StructType([*schema.fields, T.StructField("deleted", T.BooleanType())]))
 
     def merge(self, batch_id: int, upserts: DataFrame, deletes: DataFrame) -> None:
-        rows = (upserts.select(*self.schema.fieldNames(), F.lit(False).alias("deleted"))
-                .unionByName(deletes.select(self.key).join(upserts.select(self.key), self.key, "left_anti")
-                             .select(self.key, *[F.lit(None).cast(f.dataType).alias(f.name)
-                                                 for f in self.schema.fields if f.name != self.key],
-                                     F.lit(True).alias("deleted"))))
-        rows.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
+        gone = deletes.select(self.key).join(upserts.select(self.key), self.key, "left_anti")
+        self.log.write(batch_id, upserts.withColumn("deleted", F.lit(False)).unionByName(
+            gone.withColumn("deleted", F.lit(True)), allowMissingColumns=True))
+
+    def compact(self, batch_id: int) -> None:
+        self.log.compact(batch_id, self.read().withColumn("deleted", F.lit(False)))
 
     def read(self) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField("deleted", T.BooleanType()),
-                                                        T.StructField("batch", T.LongType())])
-        log = read_written(self.spark, self.folder, full)
         others = [c for c in self.schema.fieldNames() if c != self.key]
-        latest = (log.groupBy(self.key)
+        latest = (self.log.read().groupBy(self.key)
                   .agg(F.max_by(F.struct(*others, "deleted"), F.col("batch")).alias("v")))
         return (latest.filter(~F.col("v.deleted"))
                 .select(self.key, *[F.col(f"v.{c}").alias(c) for c in others]))
@@ -137,10 +170,28 @@ def _is_specimen(df: DataFrame):
     return (F.col("status") == 200) & (F.col("role") == S.SPECIMEN)
 
 
-class SpecimenTableMerger:
+class _Merger:
+    """What both merges share: the end of a batch."""
+
+    state: RegistryState
+    table: UpsertTable
+    compact_every: int
+
+    def finish(self, batch_id: int) -> None:
+        self.state.commit(batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.state.compact(batch_id)
+            self.table.compact(batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class SpecimenTableMerger(_Merger):
     """Keeps the specimen table current batch by batch."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY):
+        self.compact_every = compact_every
         self.state = RegistryState(spark, f"{folder}/state")
         self.table = UpsertTable(spark, f"{folder}/table", "biosample_id", SPECIMEN_UPSERT_TYPE)
 
@@ -156,18 +207,16 @@ class SpecimenTableMerger:
             SM.tracking_status(F.col("has_runs").cast("int"), F.col("has_assemblies").cast("int"))
             .alias("tracking_status"))
         self.table.merge(batch_id, specimens, touched.select(F.col("accession").alias("biosample_id")))
-        self.state.commit(batch_id)
+        self.finish(batch_id)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
 
-
-class SpeciesStatusMerger:
+class SpeciesStatusMerger(_Merger):
     """Keeps the species status table current, recomputing only the species
     a batch affects."""
 
-    def __init__(self, spark: SparkSession, folder: str, portal_overrides: DataFrame):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, portal_overrides: DataFrame,
+                 compact_every: int = COMPACT_EVERY):
+        self.compact_every = compact_every
         self.state = RegistryState(spark, f"{folder}/state")
         self.table = UpsertTable(spark, f"{folder}/table", "tax_id", SPECIES_STATUS_TYPE)
         self.annotated = CU.annotated_organisms(portal_overrides)
@@ -180,11 +229,9 @@ class SpeciesStatusMerger:
         after_touched = self.state.samples(up_to=batch_id, only=touched)
         affected = (before.select("taxId").unionByName(after_touched.select("taxId"))
                     .filter(F.col("taxId").isNotNull()).distinct())
-        # Accessions that ever carried an affected taxon; only they can be
-        # current specimens of an affected species.
-        log = _read_log(self.spark, f"{self.state.folder}/versions", VERSION_TYPE).filter(
-            F.col("batch") <= batch_id)
-        candidates = log.join(affected, "taxId", "left_semi").select("accession").distinct()
+        # Accessions with an affected taxon in the last snapshot or since; only
+        # they can be current specimens of an affected species.
+        candidates = self.state.versions.read(batch_id).join(affected, "taxId", "left_semi").select("accession").distinct()
         after = self.state.samples(up_to=batch_id, only=candidates)
         specimens = (after.filter(_is_specimen(after) & F.col("taxId").isNotNull())
                      .join(affected, "taxId", "left_semi")
@@ -198,10 +245,7 @@ class SpeciesStatusMerger:
                   .select("tax_id", SM.species_status(F.col("annotated"), F.col("has_assemblies"),
                                                       F.col("has_runs")).alias("current_status")))
         self.table.merge(batch_id, status, affected.select(F.col("taxId").alias("tax_id")))
-        self.state.commit(batch_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        self.finish(batch_id)
 
 
 def _tables(spark: SparkSession, root: str):
@@ -226,6 +270,27 @@ def species_status_incremental(spark: SparkSession, root: str) -> DataFrame:
     return merger.read()
 
 
+def incremental_log_compaction(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """What compaction saves: per log of the specimen table, how many changes
+    its history has and how many rows the next batch has to read.
+
+    The registry arrives in the order of ``seq`` and archive records by their
+    sample, in ``batches`` parts; a snapshot follows every second one."""
+    registry, runs, assemblies = _tables(spark, root)
+    first, last = registry.agg(F.min("seq"), F.max("seq")).first()
+    merger = SpecimenTableMerger(spark, fresh_dir(spark, "compacted"), compact_every=2)
+    arrival = F.floor((F.col("seq") - F.lit(first)) * batches / F.lit((last or 0) - (first or 0) + 1))
+    part = F.pmod(F.xxhash64("sample_accession"), F.lit(batches))
+    for batch_id in range(batches):
+        merger.apply(batch_id, registry.filter(arrival == batch_id), runs.filter(part == batch_id),
+                     assemblies.filter(part == batch_id))
+    logs = {"sample versions": merger.state.versions, "records": merger.state.records, "specimen table": merger.table.log}
+    rows = [rows.select(F.lit(name).alias("log"), F.lit(read).alias("read")) for name, log in logs.items()
+            for read, rows in ((0, read_written(spark, log.folder, log.schema)), (1, log.read()))]
+    return reduce(DataFrame.union, rows).groupBy("log").agg(
+        F.sum(1 - F.col("read")).alias("n_changes"), F.sum("read").alias("n_read"))
+
+
 SPECIMEN_TABLE_UPSERT_SQL = """
 WITH cur AS (SELECT * FROM biosamples
              QUALIFY row_number() OVER (PARTITION BY accession ORDER BY seq DESC) = 1)

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxaflow.sources import sinks
 from taxaflow.streaming import incremental as INC
@@ -78,7 +79,7 @@ def test_specimen_upsert_is_split_independent(spark, odd_root, parts):
     bs, rr, ga = _tables(spark, odd_root)
     whole = INC.SpecimenTableMerger(spark, tempfile.mkdtemp(prefix="whole-"))
     whole.apply(0, bs, rr, ga)
-    merger = INC.SpecimenTableMerger(spark, tempfile.mkdtemp(prefix="split-"))
+    merger = INC.SpecimenTableMerger(spark, tempfile.mkdtemp(prefix="split-"), compact_every=2)
     splits = [x.randomSplit([1.0] * parts, seed=s) for x, s in ((bs, 1), (rr, 2), (ga, 3))]
     for i in range(parts):
         merger.apply(i, splits[0][i], splits[1][i], splits[2][i])
@@ -93,13 +94,86 @@ def test_species_status_is_split_independent(spark, odd_root):
     po = spark.read.parquet(os.path.join(odd_root, "portal_overrides.parquet"))
     whole = INC.SpeciesStatusMerger(spark, tempfile.mkdtemp(prefix="whole-"), po)
     whole.apply(0, bs, rr, ga)
-    merger = INC.SpeciesStatusMerger(spark, tempfile.mkdtemp(prefix="split-"), po)
+    merger = INC.SpeciesStatusMerger(spark, tempfile.mkdtemp(prefix="split-"), po, compact_every=1)
     splits = [x.randomSplit([1.0, 1.0, 1.0], seed=s) for x, s in ((bs, 4), (rr, 5), (ga, 6))]
     for i in range(3):
         merger.apply(i, splits[0][i], splits[1][i], splits[2][i])
     assert normalised(merger.read().collect()) == normalised(whole.read().collect())
 
 
+def test_batches_read_snapshots_instead_of_history(spark):
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.LongType())])
+    table = INC.UpsertTable(spark, tempfile.mkdtemp(prefix="table-"), "key", schema)
+    none = spark.createDataFrame([], schema)
+    for batch in range(6):
+        table.merge(batch, spark.createDataFrame([("a", batch), (f"b{batch}", batch)], schema),
+                    spark.createDataFrame([(f"b{batch - 1}", None)], schema))
+        if batch in (1, 4):
+            table.compact(batch)
+    assert {(r.key, r.value) for r in table.read().collect()} == {("a", 5), ("b5", 5)}
+    # The snapshot after batch 4 has two rows, and batch 5 wrote three.
+    assert table.log.read().count() == 5
+    assert table.log.read(up_to=3).filter("batch <= 1").count() == 2
+    table.merge(6, none, spark.createDataFrame([("a", None)], schema))
+    assert [r.key for r in table.read().collect()] == ["b5"]
+
+
+def test_compaction_report_counts_history_and_snapshot(spark, odd_root):
+    found = {r.log: r for r in INC.incremental_log_compaction(spark, odd_root).collect()}
+    assert set(found) == {"sample versions", "records", "specimen table"}
+    specimens = INC.specimen_table_upsert(spark, odd_root).count()
+    assert found["specimen table"].n_read == specimens < found["specimen table"].n_changes
+
+
+def test_a_second_harvest_leaves_no_line_of_an_emptied_study(spark, sf_small):
+    from taxaflow.plans import harvest
+    from taxaflow.sources import tables
+    from tests.builder import build, run, sample
+
+    registry = [{"portal": "p", "study_id": study, "project_name": "x", "bucket_name": "b"} for study in ("S1", "S:2", "S3")]
+    samples = [sample("A1", 1), sample("A2", 2)]
+    full = build(spark, sf_small, study_registry=registry, biosamples=samples,
+                 read_runs=[run("A1", "R1"), run("A2", "R2", "S:2"), run("A2", "R3", "S3")])
+    fewer = build(spark, sf_small, study_registry=registry[:2], biosamples=samples, read_runs=[run("A2", "R1")])
+    out = os.path.join(tempfile.mkdtemp(prefix="harvest-"), "h")
+
+    def lines():
+        return {(r.study_id, r.accession) for r in tables.read_study_files(spark, out).collect()}
+
+    harvest.write_harvest(spark, full, out)
+    assert lines() == {("S1", "A1"), ("S:2", "A2"), ("S3", "A2")}
+    harvest.write_harvest(spark, fewer, out)
+    assert lines() == {("S1", "A2"), ("S3", "A2")}
+    harvest.write_harvest(spark, full, out, study_id="S:2")
+    assert lines() == {("S1", "A2"), ("S:2", "A2"), ("S3", "A2")}
+
+
+@pytest.fixture
+def plain_joins(spark):
+    """Joins shuffle, and Spark does not split uneven partitions by itself."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_rows_of_a_hot_organism_or_species_are_spread(spark, plain_joins):
+    from taxaflow.operators import curation, hosts
+
+    rows = spark.range(5000).selectExpr(
+        "concat('S', id) AS accession", "if(id % 5 < 4, 7L, id) AS taxId", "if(id % 5 < 4, 'Aa unus', concat('o', id)) AS organism",
+        "'specimen' AS role", "'ERC000053' AS checklist", "CAST(null AS STRING) AS derived_from", "CAST(null AS STRING) AS symbiont_of")
+    names = spark.createDataFrame([("Aa unus", 1, "one")], "scientific_name string, hit_rank int, commonName string")
+    named = curation.with_common_name(rows, names).filter("common_name = 'one'")
+    placed = hosts.placed_members(rows).filter("tax_id = 7")
+    for found in (named, placed):
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4000 and len(sizes) > 1 and max(sizes) < 3500
+
+
 def test_table_sink_overwrites(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="sink-"), "t")
     sinks.write_table(spark.createDataFrame([(1,), (2,)], "x int"), out)
