@@ -159,8 +159,9 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """``record_id, record_type, uri, http, payload_bytes, payload_digest,
-    refers_to`` of all records of the WARC files in ``folder``.  What a response
-    states of its payload is checked against the payload itself."""
+    refers_to`` of all records of the WARC files in ``folder``; files may be
+    empty.  What a response states of its payload is checked against the payload
+    itself."""
     schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("uri", pa.string()),
                         ("http", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("refers_to", pa.string())])
@@ -178,8 +179,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                         raise ValueError(f"payload of {head['warc-record-id']} does not match its digest")
                     rows.append((head["warc-record-id"], head["warc-type"], head.get("warc-target-uri"), http, size,
                                  stated, head.get("warc-refers-to")))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)],
-                                                 schema=schema)
+                columns = zip(*rows) if rows else [[]] * len(schema)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(
         run, "record_id string, record_type string, uri string, http binary, payload_bytes long, "

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from taxaflow.operators.skew import lookup_join
 from taxaflow.session import staged
 
-SEED_WORDS = 4
+# A copy that keeps only two of the item's words in a row, and so has no seed,
+# scores at most one word more than half of the item.
+SEED_WORDS = 3
 MIN_SCORE = 0.5
 TABLE_BITS = 23
 # Words taken along on both sides of the seeds, and between two of them; long

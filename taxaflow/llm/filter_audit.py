@@ -92,22 +92,21 @@ ORDERS_SQL = """
 WITH RECURSIVE prefixes (part, filter_order, applied, step, trail) AS (
   SELECT part, '', 0, 0, CAST(array() AS {trail_type}) FROM {{cells}}
   UNION ALL
-  SELECT prefixes.part, filter_order || letter, applied | bit, step + 1,
-         trail || array(named_struct('step', step + 1, 'letter', letter, {metrics}))
-  FROM prefixes
-  JOIN (VALUES ('A', 1), ('B', 2), ('C', 4), ('D', 8), ('E', 16)) filters (letter, bit) ON applied & bit = 0
-  JOIN {{cells}} counts ON counts.part = prefixes.part
+  SELECT prefixes.part, filter_order || unused.key, applied | unused.value, step + 1,
+         trail || array(named_struct('step', step + 1, 'letter', unused.key, {metrics}))
+  FROM prefixes JOIN {{cells}} counts ON counts.part = prefixes.part
+  LATERAL VIEW explode(filter(map_entries(map('A', 1, 'B', 2, 'C', 4, 'D', 8, 'E', 16)), f -> applied & f.value = 0)) AS unused
 )
 SELECT part, filter_order, inline(trail) FROM prefixes WHERE step = 5 LIMIT ALL
 """.format(
     trail_type=f"ARRAY<STRUCT<step: INT, letter: STRING, {', '.join(f'{m}: BIGINT' for m in METRICS)}>>",
     metrics=", ".join(f"'{name}', {_total(*what)}" for name, what in {
-        "kept": ("n", "c.mask & (applied | bit) = 0"),
-        "removed": ("n", "c.mask & applied = 0 AND c.mask & bit > 0"),
-        "redundant": ("n", "c.mask & applied > 0 AND c.mask & bit > 0"),
-        "unique_fails": ("n", "c.mask = bit"),
-        "good_lost": ("good", "c.mask & applied = 0 AND c.mask & bit > 0"),
-        "toxic_lost": ("toxic", "c.mask & applied = 0 AND c.mask & bit > 0"),
+        "kept": ("n", "c.mask & (applied | unused.value) = 0"),
+        "removed": ("n", "c.mask & applied = 0 AND c.mask & unused.value > 0"),
+        "redundant": ("n", "c.mask & applied > 0 AND c.mask & unused.value > 0"),
+        "unique_fails": ("n", "c.mask = unused.value"),
+        "good_lost": ("good", "c.mask & applied = 0 AND c.mask & unused.value > 0"),
+        "toxic_lost": ("toxic", "c.mask & applied = 0 AND c.mask & unused.value > 0"),
     }.items()))
 
 

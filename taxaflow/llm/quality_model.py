@@ -29,7 +29,6 @@ FEATURES = (len(KINDS) + 1) ** 2 + 2
 ENCODED = 24
 GATE = 12
 MOST_DOCUMENTS = 8000
-PASSAGES_EACH = 16
 EPOCHS = 15
 THRESHOLD = 0.3
 BLOCK_BYTES = 2 << 20
@@ -111,19 +110,16 @@ class Attention:
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = MOST_DOCUMENTS) -> Attention | None:
-    """A model learned from at most ``most`` labelled documents, with up to
-    ``PASSAGES_EACH`` evenly spaced passages each; None without labels."""
-    def some_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A model learned from all passages of at most ``most`` labelled
+    documents; None without labels."""
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                found, _ = describe([text.as_py() or ""])
-                rows.append(found[np.unique(np.linspace(0, len(found) - 1, PASSAGES_EACH).astype(int))].reshape(-1))
+            rows = [describe([text.as_py() or ""])[0].reshape(-1) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(rows, pa.list_(pa.float32()))],
                                              ["doc_id", "label", "features"])
 
     rows = (learning_rows(docs, labels, "quality", most)
-            .mapInArrow(some_passages, "doc_id long, label int, features array<float>").toArrow().to_pandas()
+            .mapInArrow(described, "doc_id long, label int, features array<float>").toArrow().to_pandas()
             .sort_values("doc_id", kind="stable"))
     if not len(rows):
         return None

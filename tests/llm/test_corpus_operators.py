@@ -203,6 +203,28 @@ def test_long_benchmark_items_are_found_whole(spark):
     assert scores[1, 0] == scores[1, 1] == scores[3, 1] == 1
 
 
+def test_items_with_words_added_throughout_are_found(spark):
+    item = [f"w{i}" for i in range(60)]
+    added = " ".join(word + " more" * (i % 3 == 2) for i, word in enumerate(item))
+    leaks = decontamination.contaminated(spark.createDataFrame([(1, added)], "doc_id long, text string"),
+                                         spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert [(row.doc_id, round(row.score, 2)) for row in leaks.collect()] == [(1, 0.68)]
+
+
+def test_one_decisive_passage_of_a_long_document_is_learned(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(240):
+        parts = [prose(rng, 170) for _ in range(30)]
+        if i % 2:
+            parts[rng.randrange(30)] = "### " * 256
+        rows.append((i, " ".join(parts)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    model = quality_model.train(table, spark.createDataFrame([(i, 1 - i % 2) for i in range(160)], "doc_id long, quality int"))
+    scores = by_id(quality_model.score(table, model))
+    assert np.mean([(scores[i].score < 0.5) == (i % 2 == 1) for i in range(160, 240)]) > 0.9
+
+
 def test_many_copies_of_a_leaking_document_are_all_found(spark):
     item = [f"w{i}" for i in range(40)]
     edited = " ".join("other" if i % 6 == 5 else word for i, word in enumerate(item))
@@ -245,6 +267,12 @@ def test_arc_records_become_warc_records_that_read_back(spark, tmp_path):
     assert found["http://c/"].refers_to == found["http://a/x y"].record_id
 
 
+def test_an_archive_without_records_reads_as_none(spark, tmp_path):
+    archives.write_warc(archives.mark_revisits(archives.convert(
+        spark.createDataFrame([("empty.arc", bytearray(b""))], "path string, content binary")), ["uri"]), str(tmp_path / "warc"))
+    assert archives.read_warc(spark, str(tmp_path / "warc")).collect() == []
+
+
 def test_language_model_scores(spark, docs, texts, none):
     from pyspark.sql import functions as F
 
