@@ -12,8 +12,9 @@ The metagenome walk uses pointer doubling: jump tables for 1, 2, 4, 8 and
 16 steps are built by self-joins of the link table, and every walker then
 takes one join per table.  That is a fixed number of joins whatever the
 data (no loop until convergence), and long chains cost no more than short
-ones.  The link table and each jump table are checkpointed to the shared
-work folder, so every table is computed once and the plans stay small.
+ones.  The link table, each jump table and the result are checkpointed to the
+shared work folder, so every table is computed once and the plans of jobs that
+use them stay small.
 """
 
 from __future__ import annotations
@@ -115,7 +116,7 @@ def metagenome_hosts(samples: DataFrame, max_lookups: int = S.MAX_HOST_LOOKUPS)
         F.lit(None).cast("long").alias("host_tax_id"),
         F.lit(None).cast("int").alias("lookups"),
         F.lit(S.MISSING_DERIVED_LINK).alias("error_message"))
-    return resolved.unionByName(unlinked)
+    return resolved.unionByName(unlinked).checkpoint(eager=True)
 
 
 def member_keys(samples: DataFrame, max_lookups: int = S.MAX_HOST_LOOKUPS) -> DataFrame:
