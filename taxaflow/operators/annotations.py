@@ -52,3 +52,23 @@ def genes_by_assembly(lines: DataFrame) -> DataFrame:
     return genes.groupBy("accession").agg(
         F.count("gene_id").alias("n_genes"),
         F.count(F.when(F.col("coding"), F.col("gene_id"))).alias("n_coding_genes"))
+
+
+def gene_models(lines: DataFrame) -> DataFrame:
+    """``accession, gene_id, transcripts``: every gene with its transcripts,
+    and for these their exons in order and their proteins.
+
+    An exon number that is no short whole number counts as unknown and comes
+    last.  Repeated lines and their order make no difference."""
+    parsed = widen(lines, ("gene_id", "transcript_id", "exon_number", "exon_id", "protein_id"))
+    number = F.when(F.col("exon_number").rlike("^[0-9]{1,9}$"), F.col("exon_number").try_cast("int"))
+    exon = F.when((F.col("record_type") == "exon") & F.col("exon_id").isNotNull(), F.struct(
+        number.isNull().alias("unknown"), number.alias("exon_number"), F.col("exon_id")))
+    transcripts = parsed.groupBy("accession", "gene_id", "transcript_id").agg(
+        F.array_sort(F.collect_set(exon)).alias("exons"), F.array_sort(F.collect_set("protein_id")).alias("protein_ids"))
+    ordered = F.transform("exons", lambda e: F.struct(e["exon_number"].alias("exon_number"), e["exon_id"].alias("exon_id")))
+    model = F.when(F.col("transcript_id").isNotNull(), F.struct("transcript_id", ordered.alias("exons"), "protein_ids"))
+    # As in gene_summary, lines without a gene go after the aggregation.
+    return (transcripts.groupBy("accession", "gene_id")
+            .agg(F.array_sort(F.collect_list(model)).alias("transcripts"), F.max(F.col("gene_id").isNotNull()).alias("has_gene"))
+            .filter("has_gene").drop("has_gene"))

@@ -68,6 +68,12 @@ def rank_entry(lineage: Column, rank: str) -> Column:
         F.nullif(hit.getField("_taxId"), F.lit("")).alias("tax_id"))
 
 
+def rank_name(lineage: Column, rank: str) -> Column:
+    """The scientific name of the last ancestor with ``rank``, as it stands in
+    the document; null without one.  Needs the same column."""
+    return _last_of_rank(lineage, rank).getField("_scientificName")
+
+
 def rank_pivot(lineage: Column, ranks=S.TAXONOMY_RANKS) -> Column:
     """A struct with one :func:`rank_entry` per rank, named after it."""
     return F.struct(*[rank_entry(lineage, r).alias(r) for r in ranks])

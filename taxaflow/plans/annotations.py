@@ -27,6 +27,11 @@ def annotation_gene_summary(spark: SparkSession, root: str) -> DataFrame:
     return AN.gene_summary(_lines(spark, root))
 
 
+def gene_models(spark: SparkSession, root: str) -> DataFrame:
+    """One nested record per gene: transcripts, exons in order, proteins."""
+    return AN.gene_models(_lines(spark, root))
+
+
 def annotated_assembly_species(spark: SparkSession, root: str) -> DataFrame:
     """Per annotated assembly: its genes, the sample and taxon it was made
     from, and whether the curated document of that organism lists an

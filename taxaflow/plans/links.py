@@ -41,8 +41,9 @@ def analysis_links_export(spark: SparkSession, root: str) -> DataFrame:
 def analysis_link_documents(links: DataFrame, last_only: bool = False) -> DataFrame:
     """One document per organism: ``organism_name`` and, per kind, a list of
     ``{assembly: [analyses]}`` ([] for an empty kind).  ``last_only`` keeps
-    only the last assembly of each kind."""
-    per_assembly = (links.groupBy("organism_name", "kind", "position", "assembly_accession")
+    only the last assembly of each kind.  Assemblies without an accession are
+    left out."""
+    per_assembly = (links.filter(F.col("assembly_accession").isNotNull()).groupBy("organism_name", "kind", "position", "assembly_accession")
                     .agg(F.sort_array(F.collect_list("analysis_accession")).alias("analyses")))
     if last_only:
         last = per_assembly.groupBy("organism_name", "kind").agg(F.max("position").alias("position"))
