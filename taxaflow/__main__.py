@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 
-from taxaflow.plans import jobs
+from taxaflow.plans import jobs, release
 from taxaflow.session import build_session
 
 JOBS = {
@@ -12,6 +12,7 @@ JOBS = {
     "rollup-files": lambda s, a: jobs.sample_rollup_from_files(s, a.input, a.lookups, a.output, a.format),
     "harvest": lambda s, a: jobs.study_harvest_files(s, a.input, a.output, a.study),
     "portals": lambda s, a: jobs.portal_rollups(s, a.input, a.output, a.format),
+    "publish": lambda s, a: release.publish_portals(s, a.input, a.output),
     "annotations": lambda s, a: jobs.annotation_files(s, a.input, a.output, a.format),
     "links": lambda s, a: jobs.analysis_links(s, a.input, a.output, a.last_only),
     "search-index": lambda s, a: jobs.search_index_files(s, a.input, a.output, a.index),
@@ -23,7 +24,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="taxaflow")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input", help="table folder, or a file glob for 'annotations' and 'rollup-files'")
-    parser.add_argument("output", help="output folder (replaced)")
+    parser.add_argument("output", help="output folder (replaced; 'publish' adds a release)")
     parser.add_argument("--format", default="parquet", help="table format for table outputs")
     parser.add_argument("--study", default=None, help="harvest only this study id")
     parser.add_argument("--lookups", default=None,

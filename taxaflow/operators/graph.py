@@ -61,3 +61,31 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     stars = component_stars(edges)
     return (vertices.select("vertex").join(stars, "vertex", "left")
             .select("vertex", F.coalesce("label", "vertex").alias("label")))
+
+
+def walk_to_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """``vertex, root, distance`` for every vertex whose links lead to a root.
+
+    ``links(vertex, parent)`` holds one row per vertex that steps on; roots
+    (``roots(root)``) do not step on.  Each round doubles the length of all
+    steps, so chains of any length take few rounds.  When a round adds nothing,
+    what is left runs in circles: a longer chain would contain a shorter one
+    that the round had to find.
+    """
+    found = staged(roots.select(F.col("root").alias("vertex"), "root", F.lit(0).alias("distance")), "roots")
+    steps = staged(links.filter(F.col("parent").isNotNull()).select("vertex", "parent"), "steps")
+    length, parts = 1, [found]
+    while True:
+        # Many vertices may share one parent.
+        reached = staged(lookup_join(steps, found.withColumnRenamed("vertex", "parent"), ["parent"], ["vertex"], "inner")
+                         .select("vertex", "root", (F.col("distance") + length).alias("distance")), "roots")
+        if reached.isEmpty():
+            return found
+        parts.append(reached)
+        found = parts[0]
+        for part in parts[1:]:
+            found = found.union(part)
+        onward = steps.select(F.col("vertex").alias("parent"), F.col("parent").alias("next"))
+        steps = staged(lookup_join(steps, onward, ["parent"], ["vertex"], "inner")
+                       .select("vertex", F.col("next").alias("parent")), "steps")
+        length *= 2

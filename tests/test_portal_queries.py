@@ -10,6 +10,7 @@ import pytest
 
 from taxaflow.plans import annotations, portal
 from tests import model as M
+from tests.builder import build, run, sample
 from tests.oracle import normalised
 from tests.test_species_records import Expected
 
@@ -93,3 +94,49 @@ def test_gene_models(spark, root):
     same(annotations.gene_models(spark, root), ["accession", "gene_id", "transcripts"],
          [(*key, [(t, [x[2:] for x in sorted(exons)], sorted(proteins)) for t, (exons, proteins) in sorted(found.items())])
           for key, found in genes.items()])
+
+
+def withdrawn_impact(samples):
+    """``accession: (withdrawn accession, distance)`` from ``(accession, seq, status, parent)`` rows, link by link."""
+    current, readable_once = {}, set()
+    for accession, seq, status, parent in sorted(samples, key=lambda r: r[1]):
+        current[accession] = (status, parent)
+        if status == 200:
+            readable_once.add(accession)
+    found = {}
+    for start in current:
+        here, distance = start, 0
+        while here in current and current[here][0] == 200 and distance <= len(current):
+            here, distance = current[here][1], distance + 1
+        if here in readable_once and current[here][0] != 200:
+            found[start] = (here, distance)
+    return found
+
+
+def parent_of(attributes):
+    key = "sample derived from" if attributes.get("sample derived from") is not None else "sample symbiont of"
+    return M.first_text(attributes, key)
+
+
+def test_withdrawn_samples_and_what_builds_on_them(spark, root):
+    runs, assemblies = M.sample_sets(root)
+    found = withdrawn_impact([(r["accession"], r["seq"], r["status"], parent_of(dict(r["characteristics"])))
+                              for r in M.rows(root, "biosamples")])
+    assert any(distance == 0 for _, distance in found.values())
+    same(portal.withdrawn_sample_impact(spark, root),
+         ["accession", "withdrawn_accession", "distance", "n_runs", "n_assemblies"],
+         [(a, *x, len(runs.get(a, ())), len(assemblies.get(a, ()))) for a, x in found.items()])
+
+
+def test_withdrawal_reaches_along_chains_but_not_circles(spark, sf_small):
+    chain = [sample(f"C{i}", sample_derived_from=f"C{i - 1}") for i in range(1, 41)]
+    circle = [sample("O1", sample_derived_from="O2"), sample("O2", sample_derived_from="O1"), sample("O3", sample_symbiont_of="O1")]
+    rest = [sample("C0"), sample("C0", seq=1, status=403),      # withdrawn
+            sample("N0", status=403), sample("N1", sample_derived_from="N0"),  # never public
+            sample("L1", sample_derived_from="gone"), sample("L2"),
+            sample("B0", status=403), sample("B0", seq=1), sample("B1", sample_derived_from="B0"),  # public again
+            # The derived-from attribute counts even without a text.
+            sample("E1", sample_derived_from=[{"text": None, "unit": None, "ontologyTerms": None}], sample_symbiont_of="C0")]
+    folder = build(spark, sf_small, biosamples=chain + circle + rest, read_runs=[run("C40", "R1"), run("C40", "R1", "S2")])
+    same(portal.withdrawn_sample_impact(spark, folder), ["accession", "withdrawn_accession", "distance", "n_runs"],
+         [(f"C{i}", "C0", i, int(i == 40)) for i in range(41)])
