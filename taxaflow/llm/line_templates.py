@@ -3,9 +3,17 @@
 Lines are sorted into a template tree of fixed depth, as log parsers do: by
 the number of tokens, by the leading tokens, and then by the rest of the
 line, where variable fields are generalised.  Tokens with a digit are always
-variable.  In longer lines, one of ``FIELDS`` stretches behind the leading
-tokens may vary too, so such a line hangs on one leaf per stretch, and lines
-that differ in one place only meet on the leaf that leaves this place open.
+variable.  For other fields there are two ways:
+
+* In longer lines, one of ``FIELDS`` stretches behind the leading tokens may
+  vary, so such a line hangs on one leaf per stretch, and lines that differ in
+  one place only meet on the leaf that leaves this place open.
+* Shorter lines of equal length and leading tokens are compared with each
+  other.  A token is fixed when most of them have it at its position; all other
+  positions are open.  A line follows a template when more than half of its
+  tokens are fixed words, one of them behind the leading tokens and one of five
+  or more letters, so ordinary sentences that only begin alike ("There was
+  silence") or share small words ("at the end of June") have none.
 
 A template found in ``min_docs`` or more documents is boilerplate: its lines
 stay in the document with the smallest doc_id and are dropped elsewhere.
@@ -24,9 +32,11 @@ from taxaflow.session import staged
 MIN_DOCS = 3
 LEADING = 2
 FIELDS = 5
-# Lines of fewer tokens have no open stretch: it would be most of the line.
+# In lines of fewer tokens, a stretch would be most of the line.
 LONG_LINE = 10
 VARIABLE = "<*>"
+WORD = r"\p{L}"
+LONG_WORD = r"\p{L}{5}"
 
 
 def lines_of(text: Column) -> Column:
@@ -40,19 +50,27 @@ def _tokens(line: Column) -> Column:
     return F.transform(words, lambda word: F.when(word.rlike("[0-9]"), F.lit(VARIABLE)).otherwise(word))
 
 
+def _whole(tokens: Column) -> Column:
+    """The leaf of lines that agree in all tokens."""
+    return F.xxhash64(F.size(tokens), F.lit(-1), tokens)
+
+
+def _has_words(tokens: Column) -> Column:
+    return F.exists(tokens, lambda token: token != VARIABLE)
+
+
 def _leaves(line: Column) -> Column:
-    """The leaves of a line; blank lines and lines of variable tokens only
-    have none."""
+    """The leaves of a line that follow from the line alone; blank lines and
+    lines of variable tokens only have none."""
     tokens = line["tokens"]
     n = F.size(tokens)
-    whole = F.xxhash64(n, F.lit(-1), tokens)
 
     def open_at(field: int) -> Column:
         begin, end = (LEADING + F.floor((n - LEADING) * i / FIELDS).cast("int") for i in (field, field + 1))
         return F.xxhash64(n, F.lit(field), F.slice(tokens, F.lit(1), begin), F.slice(tokens, end + 1, n - end))
 
-    leaves = F.when(n >= LONG_LINE, F.array(whole, *map(open_at, range(FIELDS)))).otherwise(F.array(whole))
-    return F.when(F.exists(tokens, lambda token: token != VARIABLE), leaves).otherwise(F.slice(leaves, 1, 0))
+    leaves = F.when(n >= LONG_LINE, F.array(_whole(tokens), *map(open_at, range(FIELDS)))).otherwise(F.array(_whole(tokens)))
+    return F.when(_has_words(tokens), leaves).otherwise(F.slice(leaves, 1, 0))
 
 
 def _with_leaves(docs: DataFrame, text: Column, *keep: str) -> DataFrame:
@@ -61,14 +79,52 @@ def _with_leaves(docs: DataFrame, text: Column, *keep: str) -> DataFrame:
         "lines", lambda line: F.struct(line["line"].alias("line"), _leaves(line).alias("leaves"))).alias("lines"))
 
 
+def _repeats(rows: DataFrame, found_in: DataFrame, template: str, min_docs: int) -> DataFrame:
+    """The rows whose template occurs in ``min_docs`` or more documents, but
+    not those of the first of these documents.  ``found_in(doc_id, template)``
+    has one row per document and template."""
+    recurring = (found_in.groupBy(template)
+                 .agg(F.count("doc_id").alias("n"), F.min("doc_id").alias("first"))
+                 .filter(F.col("n") >= min_docs).select(template, "first"))
+    return lookup_join(rows, recurring, [template], ["doc_id"], "inner").filter(F.col("doc_id") != F.col("first"))
+
+
+def short_line_templates(lines: DataFrame) -> DataFrame:
+    """``leaf, template`` for each of the distinct short lines
+    (``leaf, tokens``) that follows a template with open fields."""
+    lines = lines.withColumn("node", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)))
+    # Every line of a node has one token at each position.
+    values = (lines.select("node", F.posexplode("tokens").alias("at", "token"))
+              .groupBy("node", "at", "token").agg(F.count(F.lit(1)).alias("n")))
+    fixed = (values.groupBy("node", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("lines"))
+             .filter(F.col("top.n") * 2 > F.col("lines")))
+    # At most one entry for each position of a short line.
+    frames = fixed.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("at", "top.token"))).alias("frame"))
+    shape = F.transform("tokens", lambda token, at: F.coalesce(F.col("frame")[at] == token, F.lit(False)) & token.rlike(WORD))
+    words = F.filter("tokens", lambda token, at: F.col("shape")[at])
+    return (lookup_join(lines, frames, ["node"], ["leaf"], "inner").withColumn("shape", shape)
+            .filter((F.size(words) * 2 > F.size("tokens")) & F.exists(words, lambda word: word.rlike(LONG_WORD))
+                    & F.exists(F.slice("shape", LEADING + 1, LONG_LINE), lambda is_fixed: is_fixed))
+            .select("leaf", F.xxhash64("node", "shape").alias("template")))
+
+
 def recurring_leaves(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``doc_id, dropped``: for each document that repeats templates of an
     earlier one, the leaves whose lines it loses."""
-    leaves = staged(_with_leaves(docs, F.col("text"), "doc_id").select(
-        "doc_id", F.explode(F.array_distinct(F.flatten("lines.leaves"))).alias("leaf")), "leaves")
-    recurring = (leaves.groupBy("leaf").agg(F.count("doc_id").alias("n"), F.min("doc_id").alias("first"))
-                 .filter(F.col("n") >= min_docs).select("leaf", "first"))
-    return (lookup_join(leaves, recurring, ["leaf"], ["doc_id"], "inner").filter(F.col("doc_id") != F.col("first"))
+    def is_short(line: Column) -> Column:
+        return (F.size(line["tokens"]) > LEADING) & (F.size(line["tokens"]) < LONG_LINE) & _has_words(line["tokens"])
+
+    parsed = staged(docs.select("doc_id", lines_of(F.col("text")).alias("lines")).select(
+        "doc_id", F.array_distinct(F.flatten(F.transform("lines", _leaves))).alias("leaves"),
+        F.transform(F.filter("lines", is_short), lambda line: line["tokens"]).alias("short")), "leaves")
+    leaves = parsed.select("doc_id", F.explode("leaves").alias("leaf"))
+
+    short = parsed.select("doc_id", F.explode("short").alias("tokens")).select("doc_id", _whole(F.col("tokens")).alias("leaf"), "tokens")
+    templates = staged(short_line_templates(short.select("leaf", "tokens").distinct()), "templates")
+    followed = staged(lookup_join(short.select("doc_id", "leaf").distinct(), templates, ["leaf"], ["doc_id"], "inner"), "followed")
+    found_in = followed.select("doc_id", "template").distinct()
+    return (_repeats(leaves, leaves, "leaf", min_docs).select("doc_id", "leaf")
+            .union(_repeats(followed, found_in, "template", min_docs).select("doc_id", "leaf"))
             .groupBy("doc_id").agg(F.collect_set("leaf").alias("dropped")))
 
 
@@ -78,9 +134,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     Null texts stay null; rows without a doc_id are left alone.  ``n_chars``,
     where there is such a column, follows the text."""
     columns = docs.columns
-    drops = recurring_leaves(docs, min_docs).select(F.col("doc_id").alias("drop_id"), "dropped")
-    rows = (docs.select("doc_id", "text", F.struct("*").alias("doc"))
-            .join(drops, F.col("doc_id") == F.col("drop_id"), "left"))
+    # Rows without a doc_id are spread by their text.
+    rows = lookup_join(docs.select("doc_id", "text", F.struct("*").alias("doc")), recurring_leaves(docs, min_docs),
+                       ["doc_id"], ["text"], salts=1)
     # Texts that lose nothing are not taken apart.
     affected = F.when(F.col("dropped").isNotNull(), F.col("text"))
     changed = _with_leaves(rows, affected, "doc", "dropped", "text").select("doc", F.when(

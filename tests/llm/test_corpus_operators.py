@@ -166,17 +166,49 @@ def test_the_pipeline_fails_on_ids_that_do_not_decode(spark, monkeypatch):
 
 def test_recurring_lines_stay_in_one_document_only(spark, docs, none):
     long = "The shop opens at {} and closes late on every day of the week but Sunday"
-    rows = [(i, f"Own words of text {'abcde'[i]} here\n{long.format(t)}\n\nPage {i} of 9")
+    own = ["Rain fell", "The gate was shut", "Nobody had seen her since", "Why not"]
+    rows = [(i, f"{own[i]}\nSome words of text {'abcd'[i]} here\n{long.format(t)}\n\nPage {i} of 9")
             for i, t in enumerate(["nine", "ten", "eleven", "noon"])] + [(None, long), (9, None), (10, "")]
     found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     texts = {row.doc_id: row.text for row in found.collect()}
     assert texts[0] == rows[0][1] and texts[9] is None and texts[10] == "" and texts[None] == long
-    assert all(texts[i] == f"Own words of text {'abcde'[i]} here\n" for i in (1, 2, 3))
+    assert all(texts[i] == f"{own[i]}\n" for i in (1, 2, 3))
     changed = line_templates.drop_recurring_lines(docs)
     assert changed.columns == docs.columns and changed.count() == docs.count()
     assert line_templates.drop_recurring_lines(none).count() == 0
 
 
+def test_short_template_lines_are_found_by_their_fixed_words(spark):
+    names, places = ["Alice", "Bob", "Carol", "Dan", "Eve", "Finn"], ["Sports", "News", "Arts"]
+    ordinary = ["The cat sat on a mat", "The cat ran to her door", "The cat hid under my bed", "The cat woke up very late",
+                "There was silence", "Posted by the old harbour wall"]
+    rows = [(i, f"Posted by {name} in {places[i % 3]}\n{ordinary[i]}") for i, name in enumerate(names)]
+    rows += [(i, f"At the end of {month}\nThere was {month}") for i, month in enumerate(["May", "June", "July"], 20)]
+    rows += [(10, "Posted by Gus at noon"), (None, "Posted by Hal in News")]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.doc_id: row.text for row in found.collect()} == {
+        doc_id: ordinary[doc_id] if doc_id in range(1, 6) else text for doc_id, text in rows}
+
+
+def test_short_templates_equal_a_plain_version(spark):
+    rng = random.Random(3)
+    def token(at: int) -> str:
+        return rng.choice("ab" if at < 2 else ["inside"] * (5 if at % 2 else 1) + [f"w{k}" for k in range(4)])
+
+    lines = sorted({tuple(token(at) for at in range(rng.randrange(3, 8))) for _ in range(400)})
+    expected = {}
+    for line in lines:
+        peers = [x for x in lines if len(x) == len(line) and x[:2] == line[:2]]
+        shape = tuple(2 * sum(x[at] == token for x in peers) > len(peers) for at, token in enumerate(line))
+        if 2 * sum(shape) > len(line) and any(shape[2:]) and "inside" in [x for x, fixed in zip(line, shape) if fixed]:
+            expected.setdefault((len(line), line[:2], shape), set()).add(lines.index(line))
+    df = spark.createDataFrame([(i, list(line)) for i, line in enumerate(lines)], "leaf long, tokens array<string>")
+    found = {}
+    for row in line_templates.short_line_templates(df).collect():
+        found.setdefault(row.template, set()).add(row.leaf)
+    assert len(expected) > 5 and sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
+
+
 def test_benchmark_items_are_found_when_edited(spark, docs, none):
     rng = random.Random(8)
     items = [(i, " ".join(f"w{rng.randrange(500)}" for _ in range(40))) for i in range(20)]
