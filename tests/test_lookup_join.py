@@ -1,8 +1,12 @@
-"""The salted join with lookups of different sizes."""
+"""Joins with lookups and tables of different sizes."""
 
 from pyspark.sql import functions as F
 
+from taxaflow import schemas as S
+from taxaflow.operators.records import with_record_counts
 from taxaflow.operators.skew import lookup_join
+from taxaflow.operators.taxonomy import species_lineages
+from taxaflow.plans.rollup import member_pages
 from taxaflow.session import staged
 
 
@@ -21,3 +25,29 @@ def test_copies_of_a_lookup_count_for_its_size(spark, capsys):
         assert joined.select("v").distinct().count() == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _archive(spark, fields: tuple[str, ...], accession: str):
+    """Two records of sample 's1', one of them twice."""
+    rows = spark.createDataFrame([("s1", "r1"), ("s1", "r1"), ("s1", "r2")], ["sample_accession", accession])
+    return staged(rows.select("*", *[F.lit("").alias(f) for f in fields if f not in rows.columns]), "records")
+
+
+def test_tables_that_grow_are_not_broadcast_for_their_small_files(spark, capsys):
+    runs, assemblies = _archive(spark, S.RUN_FIELDS, "run_accession"), _archive(spark, S.ASSEMBLY_FIELDS, "accession")
+    samples = spark.createDataFrame([("s1",), ("s2",)], ["accession"])
+    counted = with_record_counts(samples, runs, assemblies)
+    members = counted.select(
+        "*", F.lit(7).cast("long").alias("tax_id"), F.lit(S.SPECIMEN).alias("role"),
+        *[F.lit("").alias(c) for c in ("organism", "organism_ontology", "common_name", "sex", "organism_part",
+                                       "tolid", "lat", "lon", "locality")])
+    documents = spark.createDataFrame([(7, "<TAXON_SET><taxon><lineage/></taxon></TAXON_SET>")], "tax_id long, xml string")
+    lineages = species_lineages(staged(documents, "documents"), spark.createDataFrame([(7,)], "tax_id long"))
+    pages = member_pages(members, runs, assemblies)
+    for joined in (counted, lineages, pages):
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert {tuple(r) for r in counted.collect()} == {("s1", 2, 2), ("s2", 0, 0)}
+    assert lineages.count() == 1
+    assert pages.agg(F.sum(F.size("records")), F.sum(F.size("experiment")), F.sum(F.size("assemblies"))).first()[:] == (2, 2, 2)
