@@ -12,8 +12,8 @@ weights need from the corpus, so they learn from every token.
 
 Rare and new words are then told apart by their counts and by their spelling,
 which a second mixer predicts: the last one to five bytes of the word each name
-a hashed slot with the bits that followed there.  Each distinct word is spelled
-and scored once, however often it occurs.
+a hashed slot with the bits that followed there.  Each distinct word is spelled,
+learned and scored once, however often it occurs.
 
 Last, each text is learned while it is read: a word may also be drawn from
 the words before it.
@@ -25,11 +25,13 @@ are sent to all tasks; the others are joined.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +39,13 @@ from taxaflow.llm.training import held_out, sigmoid
 from taxaflow.session import staged
 
 ORDERS = 5
+PAIRS = [(i, j) for i in range(ORDERS) for j in range(i, ORDERS)]
 SLOTS = 1 << 19
 PLACES = 4
-LEARNING_WORDS = 30_000
+SETS = PLACES * 256
 FREQUENT = 1_000_000
 BLOCK_BYTES = 32 << 20
-SPELLED_BYTES = 1 << 20
+SPELLED_BYTES = 1 << 19
 TEXTS_AT_ONCE = 500
 KINDS = 64
 GROUPS = 8
@@ -82,38 +85,59 @@ def spelled(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 
 class Mixer:
-    """Predicts the spelling of words from counts[order, slot, bit]."""
+    """Predicts the spelling of words from counts[order, slot, bit].
+
+    What it learns from words are sums, so they may be spread over any number
+    of tasks.  These sums are added to ``total``."""
 
     def __init__(self, counts: np.ndarray):
         self.counts = counts
-        self.weights = np.full((PLACES * 256, ORDERS), 0.2)
-        centre = sigmoid((np.arange(LEVELS) - LEVELS // 2) / 2)
-        self.seen = np.stack([8 * (1 - centre), 8 * centre], 1)[None].repeat(256, 0)
-
-    def _predict(self, slots: np.ndarray, sets: np.ndarray, without: np.ndarray | None) -> tuple:
-        found = self.counts[np.arange(ORDERS)[:, None], slots].astype(np.float64)
-        if without is not None:
-            found[:, np.arange(len(without)), without] = np.maximum(found[:, np.arange(len(without)), without] - 1, 0)
-        inputs = np.log((found[..., 1] + 0.2) / (found[..., 0] + 0.2)).T
-        mixed = np.clip((inputs * self.weights[sets]).sum(1), -8, 8)
-        level = np.rint(2 * mixed).astype(np.int64) + LEVELS // 2
-        seen = self.seen[sets % 256, level]
-        return inputs, sigmoid(mixed), level, seen[:, 1] / seen.sum(1)
-
-    def learn(self, words: list[bytes], at_once: int = 100, rate: float = 0.001) -> None:
-        for start in range(0, len(words), at_once):
-            for bit, slots, sets in spelled(words[start:start + at_once]):
-                inputs, mixed, level, _ = self._predict(slots, sets, bit)
-                np.add.at(self.weights, sets, rate * (bit - mixed)[:, None] * inputs)
-                np.add.at(self.seen, (sets % 256, level, bit), 1)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of the spelling of each word."""
+
+    @cached_property
+    def odds(self) -> np.ndarray:
+        """The log odds of a one in each slot."""
+        return np.log((self.counts[..., 1] + 0.2) / (self.counts[..., 0] + 0.2))
+
+    @cached_property
+    def odds_without(self) -> np.ndarray:
+        """The same, for each bit that may follow, with that bit left out of
+        the counts: a word must not predict itself while it is learned."""
+        zeros, ones = self.counts[..., 0] + 0.2, self.counts[..., 1] + 0.2
+        return np.log(np.stack([ones / np.maximum(zeros - 1, 0.2), np.maximum(ones - 1, 0.2) / zeros], -1)).reshape(ORDERS, -1)
+
+    def _predict(self, words: list[bytes], weights: np.ndarray, learning: bool) -> Iterator[tuple]:
+        """For each bit of a byte: its values, the log odds by each order, the
+        sets of weights, the mixed log odds and their level within the set."""
+        for bit, slots, sets in spelled(words):
+            odds, places = (self.odds_without, 2 * slots + bit) if learning else (self.odds, slots)
+            inputs = [order.take(at) for order, at in zip(odds, places)]
+            mixed = np.clip(sum(x * w.take(sets) for x, w in zip(inputs, weights)), -8, 8)
+            yield bit, inputs, sets, mixed, sets % 256 * LEVELS + np.rint(2 * mixed).astype(np.int64) + LEVELS // 2
+
+    def add_slopes(self, words: list[bytes], weights: np.ndarray, total: np.ndarray) -> None:
+        """How the log probability of the words changes with each weight, and
+        how that changes in turn with each pair of weights."""
+        rows = total.reshape(-1, SETS)
+        for bit, inputs, sets, mixed, _ in self._predict(words, weights, True):
+            one = sigmoid(mixed)
+            left, bend = bit - one, one * (1 - one)
+            for row, x in zip(rows, inputs):
+                row += np.bincount(sets, left * x, SETS)
+            for row, (i, j) in zip(rows[ORDERS:], PAIRS):
+                row += np.bincount(sets, bend * inputs[i] * inputs[j], SETS)
+
+    def add_outcomes(self, words: list[bytes], weights: np.ndarray, total: np.ndarray) -> None:
+        """How often zeros and ones came at each level of the predictions."""
+        for bit, *_, level in self._predict(words, weights, True):
+            total += np.bincount(2 * level + bit, minlength=len(total))
+
+    def log10(self, words: list[bytes], weights: np.ndarray, refined: np.ndarray) -> np.ndarray:
+        """The log10 probability of the spelling of each word; ``refined`` is
+        the share of ones at each level."""
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         total = np.zeros(int(sizes.sum()))
-        for bit, slots, sets in spelled(words):
-            _, mixed, _, refined = self._predict(slots, sets, None)
-            one = (mixed + refined) / 2
+        for bit, _, _, mixed, level in self._predict(words, weights, False):
+            one = (sigmoid(mixed) + refined.take(level)) / 2
             total += np.log10(np.where(bit == 1, one, 1 - one))
         return np.add.reduceat(total, np.cumsum(sizes) - sizes)
 
@@ -157,42 +181,66 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
         yield block
 
 
-def slot_counts(words: DataFrame) -> np.ndarray:
-    """How often zeros and ones followed in each slot, over all distinct
-    words: spelling serves new words, which frequent ones say little of.  The
-    slots are of a fixed number, so their sums fit the driver."""
+def summed(words: DataFrame, add: Callable[[list[bytes], np.ndarray], None], size: int) -> np.ndarray:
+    """What ``add`` adds up over all ``words(word)``.  Spark sums the tasks'
+    arrays place by place, so the driver gets one array of this size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ORDERS, SLOTS * 2), np.int64)
+        total = np.zeros(size)
         for block in word_blocks(batches):
-            for bit, slots, _ in spelled(block):
-                for order in range(ORDERS):
-                    counts[order] += np.bincount(slots[order] * 2 + bit, minlength=SLOTS * 2)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts.ravel()[used].astype(float))], ["slot", "n"])
+            add(block, total)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
+
+    found = words.mapInArrow(run, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    sums = np.zeros(size)
+    sums[found["place"].to_numpy()] = found["n"].to_numpy()
+    return sums
 
-    summed = words.mapInArrow(run, "slot long, n double").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(ORDERS * SLOTS * 2, np.float32)
-    counts[summed["slot"].to_numpy()] = summed["n"].to_numpy()
-    return counts.reshape(ORDERS, SLOTS, 2)
+
+def slot_counts(words: DataFrame) -> np.ndarray:
+    """How often zeros and ones followed in each slot, over all distinct
+    words: spelling serves new words, which frequent ones say little of."""
+    def add(block: list[bytes], total: np.ndarray) -> None:
+        orders = total.reshape(ORDERS, -1)
+        for bit, slots, _ in spelled(block):
+            for order in range(ORDERS):
+                orders[order] += np.bincount(slots[order] * 2 + bit, minlength=SLOTS * 2)
+
+    return summed(words, add, ORDERS * SLOTS * 2).astype(np.float32).reshape(ORDERS, SLOTS, 2)
+
+
+def learned_spelling(words: DataFrame, mixer: Broadcast[Mixer]) -> tuple[np.ndarray, np.ndarray]:
+    """The mixer's weights, and how often zeros and ones came at each level of
+    its predictions, both learned from every one of the distinct ``words``."""
+    start = np.full((ORDERS, SETS), 1 / ORDERS)
+    slopes = summed(words, lambda block, total: mixer.value.add_slopes(block, start, total),
+                    (ORDERS + len(PAIRS)) * SETS).reshape(-1, SETS)
+    bends = np.zeros((SETS, ORDERS, ORDERS))
+    for (i, j), values in zip(PAIRS, slopes[ORDERS:]):
+        bends[:, i, j] = bends[:, j, i] = values
+    # A step of Newton's method: to where the slopes vanish if they go on as
+    # they do.  A second one brought 0.2% more and would read all words again.
+    weights = start + np.linalg.solve(bends + 10 * np.eye(ORDERS), slopes[:ORDERS].T[..., None])[..., 0].T
+    return weights, summed(words, lambda block, total: mixer.value.add_outcomes(block, weights, total),
+                           256 * LEVELS * 2).reshape(256, LEVELS, 2)
 
 
 def rare_word_scores(counted: DataFrame, rare: Column, total: int, distinct: int) -> DataFrame:
     """``key, n, base, score`` per rare or new word of ``counted(key, word, n)``:
     the log10 probability by smoothed counts alone, and that of the word among
     all rare words, by its count and its spelling."""
-    spark = counted.sparkSession
-    seen = counted.filter(F.col("n") > 0)
-    mixer = Mixer(slot_counts(seen.select("word")))
-    drawn = seen.orderBy(F.xxhash64("key"), "key").select("word").limit(LEARNING_WORDS)
-    mixer.learn([bytes(row.word) for row in drawn.collect()])
-    shared = spark.sparkContext.broadcast(mixer)
+    words = counted.filter(F.col("n") > 0).select("word")
+    shared = counted.sparkSession.sparkContext.broadcast(Mixer(slot_counts(words)))
+    weights, outcomes = learned_spelling(words, shared)
+    centre = sigmoid((np.arange(LEVELS) - LEVELS // 2) / 2)
+    refined = ((outcomes[..., 1] + 8 * centre) / (outcomes.sum(-1) + 8)).ravel()
     rest, once = counted.filter(rare).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
     new = (once + 1) / (rest + 2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch["n"].to_numpy()
-            spelling = 10 ** shared.value.log10(batch["word"].to_pylist()) if len(batch) else n
+            spelling = 10 ** shared.value.log10(batch["word"].to_pylist(), weights, refined) if len(batch) else n
             score = np.log10((1 - new) * n / max(rest, 1) + new * spelling + 1e-300)
             base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
             yield pa.RecordBatch.from_arrays([batch["key"], batch["n"], pa.array(base), pa.array(score)],
