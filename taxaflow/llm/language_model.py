@@ -46,6 +46,7 @@ SETS = PLACES * 256
 FREQUENT = 1_000_000
 BLOCK_BYTES = 32 << 20
 SPELLED_BYTES = 1 << 19
+LEARNED_BYTES = 1 << 16
 TEXTS_AT_ONCE = 500
 KINDS = 64
 GROUPS = 8
@@ -168,25 +169,26 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.min("word").alias("word"), F.sum("n").alias("n")))
 
 
-def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    """The column ``word`` in lists of about ``SPELLED_BYTES``."""
+def word_blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[bytes]]:
+    """The column ``word`` in lists of about ``most`` bytes."""
     block, size = [], 0
     for batch in batches:
         block += batch["word"].to_pylist()
         size += batch["word"].nbytes
-        if size >= SPELLED_BYTES:
+        if size >= most:
             yield block
             block, size = [], 0
     if block:
         yield block
 
 
-def summed(words: DataFrame, add: Callable[[list[bytes], np.ndarray], None], size: int) -> np.ndarray:
+def summed(words: DataFrame, add: Callable[[list[bytes], np.ndarray], None], size: int,
+           most: int = LEARNED_BYTES) -> np.ndarray:
     """What ``add`` adds up over all ``words(word)``.  Spark sums the tasks'
     arrays place by place, so the driver gets one array of this size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for block in word_blocks(batches):
+        for block in word_blocks(batches, most):
             add(block, total)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
@@ -206,7 +208,7 @@ def slot_counts(words: DataFrame) -> np.ndarray:
             for order in range(ORDERS):
                 orders[order] += np.bincount(slots[order] * 2 + bit, minlength=SLOTS * 2)
 
-    return summed(words, add, ORDERS * SLOTS * 2).astype(np.float32).reshape(ORDERS, SLOTS, 2)
+    return summed(words, add, ORDERS * SLOTS * 2, SPELLED_BYTES).astype(np.float32).reshape(ORDERS, SLOTS, 2)
 
 
 def learned_spelling(words: DataFrame, mixer: Broadcast[Mixer]) -> tuple[np.ndarray, np.ndarray]:
