@@ -23,6 +23,8 @@ that a third of all lines follow is reduced before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,18 +42,30 @@ LONG_WORD = r"\p{L}{5}"
 
 
 def lines_of(text: Column) -> Column:
-    """The lines of a text with their tokens, in order."""
-    return F.transform(F.split(text, "\n", -1), lambda line: F.struct(
-        line.alias("line"), _tokens(line).alias("tokens")))
+    """``line, leaves, short`` for each line of a text, in order: the leaves
+    that follow from the line alone, and the tokens if it is a short line that
+    may have open fields."""
+    def parsed(line: Column) -> Column:
+        return _once(_tokens(line), lambda tokens: F.struct(
+            line.alias("line"), _leaves(tokens).alias("leaves"), F.when(_is_short(tokens), tokens).alias("short")))
+
+    return F.transform(F.split(text, "\n", -1), parsed)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _tokens(line: Column) -> Column:
     words = F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    return F.transform(words, lambda word: F.when(word.rlike("[0-9]"), F.lit(VARIABLE)).otherwise(word))
+    tokens = F.transform(words, lambda word: F.when(word.rlike("[0-9]"), F.lit(VARIABLE)).otherwise(word))
+    # Most lines have no digits and only plain spaces, and need no look at each word.
+    return F.when(line.rlike(r"[0-9\x09-\x0D]"), tokens).otherwise(F.array_remove(F.split(line, " "), ""))
 
 
 def _whole(tokens: Column) -> Column:
-    """The leaf of lines that agree in all tokens."""
+    """The leaf of short lines that agree in all tokens."""
     return F.xxhash64(F.size(tokens), F.lit(-1), tokens)
 
 
@@ -59,24 +73,28 @@ def _has_words(tokens: Column) -> Column:
     return F.exists(tokens, lambda token: token != VARIABLE)
 
 
-def _leaves(line: Column) -> Column:
-    """The leaves of a line that follow from the line alone; blank lines and
-    lines of variable tokens only have none."""
-    tokens = line["tokens"]
-    n = F.size(tokens)
+def _is_short(tokens: Column) -> Column:
+    return (F.size(tokens) > LEADING) & (F.size(tokens) < LONG_LINE) & _has_words(tokens)
 
-    def open_at(field: int) -> Column:
-        begin, end = (LEADING + F.floor((n - LEADING) * i / FIELDS).cast("int") for i in (field, field + 1))
-        return F.xxhash64(n, F.lit(field), F.slice(tokens, F.lit(1), begin), F.slice(tokens, end + 1, n - end))
 
-    leaves = F.when(n >= LONG_LINE, F.array(_whole(tokens), *map(open_at, range(FIELDS)))).otherwise(F.array(_whole(tokens)))
-    return F.when(_has_words(tokens), leaves).otherwise(F.slice(leaves, 1, 0))
+def _stretches(tokens: Column) -> Column:
+    """A hash of the leading tokens and one of each stretch behind them."""
+    behind = F.size(tokens) - LEADING
+    ends = [F.lit(0), *(LEADING + F.floor(behind * i / FIELDS).cast("int") for i in range(FIELDS + 1))]
+    return F.array(*(F.xxhash64(F.slice(tokens, begin + 1, end - begin)) for begin, end in zip(ends, ends[1:])))
 
 
-def _with_leaves(docs: DataFrame, text: Column, *keep: str) -> DataFrame:
-    """``keep`` and ``lines``, an array of (line, leaves) for ``text``."""
-    return docs.select(*keep, lines_of(text).alias("lines")).select(*keep, F.transform(
-        "lines", lambda line: F.struct(line["line"].alias("line"), _leaves(line).alias("leaves"))).alias("lines"))
+def _leaves(tokens: Column) -> Column:
+    """The leaves of a line that follow from the line alone; blank lines and
+    lines of variable tokens only have none."""
+    def of_long(stretches: Column) -> Column:
+        n, hashes = F.size(tokens), [stretches[i] for i in range(FIELDS + 1)]
+        return F.array(F.xxhash64(n, F.lit(-1), *hashes), *(
+            F.xxhash64(n, F.lit(field), *hashes[:field + 1], *hashes[field + 2:]) for field in range(FIELDS)))
+
+    # Leaves are made of the hashes of stretches, so that a token is hashed only once.
+    return (F.when(~_has_words(tokens), F.array().cast("array<bigint>"))
+            .when(F.size(tokens) >= LONG_LINE, _once(_stretches(tokens), of_long)).otherwise(F.array(_whole(tokens))))
 
 
 def _repeats(rows: DataFrame, found_in: DataFrame, template: str, min_docs: int) -> DataFrame:
@@ -111,12 +129,11 @@ def short_line_templates(lines: DataFrame) -> DataFrame:
 def recurring_leaves(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``doc_id, dropped``: for each document that repeats templates of an
     earlier one, the leaves whose lines it loses."""
-    def is_short(line: Column) -> Column:
-        return (F.size(line["tokens"]) > LEADING) & (F.size(line["tokens"]) < LONG_LINE) & _has_words(line["tokens"])
-
-    parsed = staged(docs.select("doc_id", lines_of(F.col("text")).alias("lines")).select(
-        "doc_id", F.array_distinct(F.flatten(F.transform("lines", _leaves))).alias("leaves"),
-        F.transform(F.filter("lines", is_short), lambda line: line["tokens"]).alias("short")), "leaves")
+    # Texts are taken apart once for both columns.
+    lines = docs.select("doc_id", F.transform(lines_of(F.col("text")), lambda line: F.struct(
+        line["leaves"].alias("leaves"), line["short"].alias("short"))).alias("lines"))
+    parsed = staged(lines.select("doc_id", F.array_distinct(F.flatten("lines.leaves")).alias("leaves"),
+                                 F.array_compact("lines.short").alias("short")), "leaves")
     leaves = parsed.select("doc_id", F.explode("leaves").alias("leaf"))
 
     short = parsed.select("doc_id", F.explode("short").alias("tokens")).select("doc_id", _whole(F.col("tokens")).alias("leaf"), "tokens")
@@ -134,17 +151,16 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     Null texts stay null; rows without a doc_id are left alone.  ``n_chars``,
     where there is such a column, follows the text."""
     columns = docs.columns
+    others = F.struct(*(c for c in columns if c != "text"))
     # Rows without a doc_id are spread by their text.
-    rows = lookup_join(docs.select("doc_id", "text", F.struct("*").alias("doc")), recurring_leaves(docs, min_docs),
+    rows = lookup_join(docs.select("doc_id", "text", others.alias("doc")), recurring_leaves(docs, min_docs),
                        ["doc_id"], ["text"], salts=1)
+    kept = F.filter(lines_of(F.col("text")), lambda line: ~F.arrays_overlap(line["leaves"], F.col("dropped")))
     # Texts that lose nothing are not taken apart.
-    affected = F.when(F.col("dropped").isNotNull(), F.col("text"))
-    changed = _with_leaves(rows, affected, "doc", "dropped", "text").select("doc", F.when(
-        F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(F.filter(
-            "lines", lambda line: ~F.arrays_overlap(line["leaves"], F.col("dropped"))),
-            lambda line: line["line"]), "\n")).alias("text"))
+    changed = rows.select("doc", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(
+        F.array_join(F.transform(kept, lambda line: line["line"]), "\n")).alias("text"))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
-    return changed.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in columns))
+    return changed.select(*(new[c].alias(c) if c in new else F.col("doc")[c].alias(c) for c in columns))
 
 
 def documents_without_templates(spark: SparkSession, root: str) -> DataFrame:

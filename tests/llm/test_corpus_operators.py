@@ -178,6 +178,23 @@ def test_recurring_lines_stay_in_one_document_only(spark, docs, none):
     assert line_templates.drop_recurring_lines(none).count() == 0
 
 
+def test_lines_that_differ_in_white_space_only_are_the_same(spark):
+    lines = ["Read more here", "  Read  more here ", "Read\tmore\x0b\x0chere\r", "Read more  here\t", "Read\u00a0more here"]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(
+        [(i, f"{line}\n \n\t") for i, line in enumerate(lines)], "doc_id long, text string"))
+    assert [row.text for row in found.orderBy("doc_id").collect()] == [
+        f"{line}\n \n\t" if i in (0, 4) else " \n\t" for i, line in enumerate(lines)]
+
+
+def test_each_text_is_shuffled_once_to_lose_its_lines(spark):
+    docs = spark.createDataFrame([(1, "a", "web")], "doc_id long, text string, source string")
+    changed = line_templates.drop_recurring_lines(docs)
+    joined = changed._jdf.queryExecution().analyzed().toString()
+    # The text stands beside the other columns, which are packed into one.
+    packed = [line for line in joined.splitlines() if "struct(" in line and " AS doc#" in line]
+    assert len(packed) == 1 and "source, source#" in packed[0] and "text, text#" not in packed[0]
+
+
 def test_short_template_lines_are_found_by_their_fixed_words(spark):
     names, places = ["Alice", "Bob", "Carol", "Dan", "Eve", "Finn"], ["Sports", "News", "Arts"]
     ordinary = ["The cat sat on a mat", "The cat ran to her door", "The cat hid under my bed", "The cat woke up very late",
